@@ -21,9 +21,11 @@ Layout and cost at scale:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,31 +143,79 @@ def annual_risk(w: F.Column, cov: F.Column, periods: int = PERIODS) -> F.Column:
     return F.sqrt(F.greatest(F.lit(0.0), periods * quad_form(w, cov)))
 
 
-def _uniform(seed: int, keys: list[F.Column]) -> F.Column:
-    """Uniform draw on (0, 1) from a 64-bit hash of the keys."""
-    h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
-    return (h.cast("double") + 0.5) / float(2 ** 53)
+def _chunk_rng(seed: int, key_values: tuple, chunk: int) -> np.random.Generator:
+    """Counter-based generator for one chunk of one basket and date: the same
+    (seed, keys, chunk) always gives the same draws, wherever it runs."""
+    digest = hashlib.blake2b(repr((seed, key_values, chunk)).encode("utf-8"), digest_size=16).digest()
+    return np.random.Generator(np.random.Philox(key=int.from_bytes(digest, "little")))
 
 
-def candidate_portfolios(moments: DataFrame, n: int = N_CANDIDATES, seed: int = SEED,
-                         keys: tuple[str, ...] = ("basket_id",), chunk: int = 2_000) -> DataFrame:
-    """``n`` random long-only portfolios per moments row: k uniform draws
-    divided by their sum. Each draw is a hash of (seed, keys, id, slot), so
-    the table is reproducible and independent of partitioning. Ids are
-    generated in chunks that are spread across tasks before expansion, so one
-    basket's candidates never sit in a single task."""
+def _draw_weights(seed: int, key_values: tuple, chunk: int, rows: int, k: int) -> np.ndarray:
+    """``rows`` x ``k`` uniform draws on (0, 1), each row divided by its sum."""
+    u = (_chunk_rng(seed, key_values, chunk).integers(0, 2 ** 53, size=(rows, k)) + 0.5) / float(2 ** 53)
+    return u / u.sum(axis=1, keepdims=True)
+
+
+def _stats(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ret = PERIODS * (w @ mu)
+    risk = np.sqrt(np.clip(PERIODS * np.einsum("ti,ij,tj->t", w, cov, w), 0.0, None))
+    return ret, risk
+
+
+def _chunks(moments: DataFrame, n: int, chunk: int, keys: tuple[str, ...]) -> DataFrame:
+    """One row per (basket, date, chunk of ids), spread over tasks so that no
+    basket's candidates are generated in a single task."""
     n_chunks = -(-n // chunk)
-    base = moments.select(*keys, "as_of", "mu", "cov", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("c"))
-    base = base.repartition(*keys, "as_of", "c")
-    lo = F.col("c") * chunk
-    hi = F.least(lo + chunk, F.lit(n)) - 1
-    ids = base.select("*", F.explode(F.sequence(lo, hi)).alias("portfolio_id")).drop("c")
-    slots = F.sequence(F.lit(0), F.size("mu") - 1)
-    key_cols = [F.col(c) for c in keys] + [F.col("as_of"), F.col("portfolio_id")]
-    draws = ids.withColumn("u", F.transform(slots, lambda s: _uniform(seed, key_cols + [s])))
-    total = F.aggregate("u", F.lit(0.0), lambda acc, x: acc + x)
-    weights = draws.withColumn("weights", F.transform("u", lambda x: x / total)).drop("u")
-    return with_stats(weights.withColumn("portfolio_id", F.col("portfolio_id").cast("long")), keys)
+    rows = moments.select(*keys, "as_of", "mu", "cov",
+                          F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk"))
+    return rows.repartition(*keys, "as_of", "chunk")
+
+
+def _candidate_schema(moments: DataFrame, keys: tuple[str, ...]) -> T.StructType:
+    return T.StructType([moments.schema[k] for k in keys] + [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("portfolio_id", T.LongType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+        T.StructField("ret", T.DoubleType()),
+        T.StructField("risk", T.DoubleType()),
+    ])
+
+
+def candidate_portfolios(moments: DataFrame, n: int = N_CANDIDATES, seed: int = SEED,
+                         keys: tuple[str, ...] = ("basket_id",), chunk: int = 5_000) -> DataFrame:
+    """``n`` random long-only portfolios per moments row: k uniform draws on
+    (0, 1) divided by their sum (not uniform on the simplex), with annualised
+    return and risk. Ids are generated in chunks; each chunk's draws come from
+    a counter-based generator keyed by (seed, basket keys, date, chunk), so the
+    table is reproducible and independent of partitioning, and the work of one
+    basket spreads over many tasks. NumPy evaluates each chunk in one batch
+    and hands it to Spark as Arrow arrays, with no per-row Python objects."""
+    keys = tuple(keys)
+    schema = _candidate_schema(moments, keys)
+
+    def generate(batches):
+        for batch in batches:
+            types = {name: batch.schema.field(name).type for name in (*keys, "as_of")}
+            for row in batch.to_pylist():
+                mu = np.asarray(row["mu"], dtype=float)
+                cov = np.asarray(row["cov"], dtype=float)
+                key_values = tuple(row[k] for k in keys) + (str(row["as_of"]),)
+                first = int(row["chunk"]) * chunk
+                rows = min(chunk, n - first)
+                if rows <= 0:
+                    continue
+                k = len(mu)
+                w = _draw_weights(seed, key_values, int(row["chunk"]), rows, k)
+                ret, risk = _stats(w, mu, cov)
+                offsets = pa.array(np.arange(0, rows * k + 1, k, dtype=np.int32))
+                cols = [pa.array([row[c]] * rows, type=types[c]) for c in keys]
+                cols += [pa.array([row["as_of"]] * rows, type=types["as_of"]),
+                         pa.array(np.arange(first, first + rows, dtype=np.int64)),
+                         pa.ListArray.from_arrays(offsets, pa.array(w.ravel())),
+                         pa.array(ret), pa.array(risk)]
+                yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in schema.fields])
+
+    return _chunks(moments, n, chunk, keys).mapInArrow(generate, schema)
 
 
 def corner_portfolios(moments: DataFrame, keys: tuple[str, ...] = ("basket_id",), first_id: int = N_CANDIDATES) -> DataFrame:
@@ -327,7 +377,71 @@ def portfolio_stats(history: DataFrame, moments: DataFrame, keys: tuple[str, ...
     )
 
 
-def sampled_frontier(candidates: DataFrame, moments: DataFrame, points: int = N_POINTS,
+def _bucket_points(ret: np.ndarray, lo: float, hi: float, points: int) -> list[tuple[int, np.ndarray]]:
+    """(point, mask) for every grid point whose bucket |ret - target| <= h/2
+    holds at least one of ``ret``."""
+    h = (hi - lo) / (points - 1)
+    out = []
+    if h > 0:
+        nearest = np.floor((ret - lo) / h + 0.5).astype(np.int64)
+        for p in np.unique(np.concatenate([nearest - 1, nearest, nearest + 1])):
+            if 0 <= p < points:
+                t = hi if p == points - 1 else lo + p * (hi - lo) / (points - 1)
+                mask = np.abs(ret - t) <= h / 2
+                if mask.any():
+                    out.append((int(p), mask))
+    else:
+        mask = np.abs(ret - lo) <= 0
+        if mask.any():
+            out.extend((p, mask) for p in range(points))
+    return out
+
+
+def sampled_frontier(moments: DataFrame, n: int = N_CANDIDATES, seed: int = SEED, points: int = N_POINTS,
+                     keys: tuple[str, ...] = ("basket_id",), chunk: int = 5_000) -> DataFrame:
+    """Least sampled risk per target bucket over the same candidates as
+    ``candidate_portfolios`` (draws and corners). Each chunk is reduced to at
+    most ``points`` partial rows (count and least risk per bucket) inside its
+    task, so the candidate rows are never materialised or shuffled; a
+    ``groupBy`` then combines the partials."""
+    keys = tuple(keys)
+    schema = T.StructType([moments.schema[k] for k in keys] + [
+        T.StructField("as_of", T.DateType()), T.StructField("point", T.IntegerType()),
+        T.StructField("target", T.DoubleType()), T.StructField("n", T.LongType()),
+        T.StructField("risk", T.DoubleType()),
+    ])
+    n_chunks = -(-n // chunk)
+
+    def reduce_chunks(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                mu = np.asarray(row.mu, dtype=float)
+                cov = np.array([np.asarray(r, dtype=float) for r in row.cov])
+                key_values = tuple(getattr(row, k) for k in keys) + (str(row.as_of),)
+                c = int(row.chunk)
+                if c < n_chunks:
+                    rows = min(chunk, n - c * chunk)
+                    w = _draw_weights(seed, key_values, c, rows, len(mu))
+                else:
+                    w = np.eye(len(mu))
+                ret, risk = _stats(w, mu, cov)
+                lo, hi = PERIODS * mu.min(), PERIODS * mu.max()
+                for p, mask in _bucket_points(ret, lo, hi, points):
+                    t = hi if p == points - 1 else lo + p * (hi - lo) / (points - 1)
+                    out.append(tuple(getattr(row, k) for k in keys) + (row.as_of, p, t, int(mask.sum()),
+                                                                        float(risk[mask].min())))
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    chunks = moments.select(*keys, "as_of", "mu", "cov",
+                            F.explode(F.sequence(F.lit(0), F.lit(n_chunks))).alias("chunk"))
+    partial = chunks.repartition(*keys, "as_of", "chunk").mapInPandas(reduce_chunks, schema)
+    return partial.groupBy(*keys, "as_of", "point").agg(
+        F.first("target").alias("target"), F.sum("n").alias("n_candidates"), F.min("risk").alias("best_risk"))
+
+
+def sampled_frontier_from(candidates: DataFrame, moments: DataFrame, points: int = N_POINTS,
                      keys: tuple[str, ...] = ("basket_id",)) -> DataFrame:
     """Least sampled risk per target bucket ``|ret - target| <= h / 2``.
 

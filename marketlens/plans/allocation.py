@@ -114,9 +114,7 @@ def portfolio_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_frontier(spark: SparkSession, root: str) -> DataFrame:
-    moments = stored_moments(spark, root)
-    both = pf.candidate_portfolios(moments).unionByName(pf.corner_portfolios(moments))
-    return pf.sampled_frontier(both, moments)
+    return pf.sampled_frontier(stored_moments(spark, root))
 
 
 def run_allocation(spark: SparkSession, returns: DataFrame, members: DataFrame, rates: DataFrame,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import features as feat
 from marketlens.operators import knn
+from marketlens.operators import models as mdl
 from marketlens.plans.features import labelled_frame
+from marketlens.sources import store
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -23,3 +25,43 @@ def training_folds(labelled: DataFrame, train_end=feat.TRAIN_END, k: int = 3) ->
 
 def knn_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return knn.knn_grid_search(training_folds(labelled_frame(spark, root)))
+
+
+def _split(spark: SparkSession, root: str):
+    labelled = store.write_and_read(labelled_frame(spark, root), "labelled_features", sort_by=["ticker", "date"])
+    train = labelled.filter(F.col("date") <= F.lit(feat.TRAIN_END))
+    test = labelled.filter(F.col("date") >= F.lit(feat.TEST_START))
+    return labelled, train, test
+
+
+def tuned_signals(spark: SparkSession, root: str, model: str, grid: list[dict]) -> DataFrame:
+    """Tune ``model`` over ``grid`` on the pooled folds, refit the best
+    candidate on all training rows and score every test row."""
+    labelled, train, test = _split(spark, root)
+    scores = mdl.fold_scores(spark, model, grid, training_folds(labelled))
+    best = mdl.best_candidate(scores)
+    return mdl.fit_and_score(model, grid[best], train, test)
+
+
+def logistic_regression_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "Logistic Regression", mdl.GRIDS["Logistic Regression"])
+
+
+def linear_svm_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "SVM", mdl.LINEAR_SVM_GRID)
+
+
+def kernel_svm_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "SVM", mdl.GRIDS["SVM"])
+
+
+def random_forest_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "Random Forest", mdl.GRIDS["Random Forest"])
+
+
+def gradient_boosting_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "Gradient Boosting", mdl.GRIDS["Gradient Boosting"])
+
+
+def neural_network_signals(spark: SparkSession, root: str) -> DataFrame:
+    return tuned_signals(spark, root, "Neural Network", mdl.GRIDS["Neural Network"])

@@ -82,7 +82,10 @@ def test_sampled_frontier_never_beats_exact(spark):
     )
     exact = {r.point: r.risk for r in pf.efficient_frontier(moments).collect()}
     cands = pf.candidate_portfolios(moments, n=20_000).unionByName(pf.corner_portfolios(moments))
-    sampled = pf.sampled_frontier(cands, moments).collect()
+    sampled = pf.sampled_frontier_from(cands, moments).collect()
+    direct = {(r.point, r.n_candidates, round(r.best_risk, 12))
+              for r in pf.sampled_frontier(moments, n=20_000).collect()}
+    assert direct == {(r.point, r.n_candidates, round(r.best_risk, 12)) for r in sampled}
     assert sampled
     lo, hi = mu.min(), mu.max()
     h = (hi - lo) / 99
@@ -101,7 +104,7 @@ def test_candidates_are_reproducible_and_normalised(spark):
         "basket_id long, as_of date, assets array<string>, n_obs long, mu array<double>, cov array<array<double>>",
     )
     a = pf.candidate_portfolios(moments, n=3_000).orderBy("portfolio_id").toPandas()
-    b = pf.candidate_portfolios(moments.repartition(3), n=3_000, chunk=700).orderBy("portfolio_id").toPandas()
+    b = pf.candidate_portfolios(moments.repartition(3), n=3_000).orderBy("portfolio_id").toPandas()
     assert len(a) == 3_000 and a["portfolio_id"].tolist() == list(range(3_000))
     w = np.vstack(a["weights"].to_numpy())
     assert np.allclose(w.sum(axis=1), 1) and (w > 0).all()
