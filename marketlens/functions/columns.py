@@ -45,12 +45,22 @@ def utc_micros(value: dt.date | dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def utc_instant(value: dt.date | dt.datetime) -> Column:
+    """Timestamp literal for a UTC midnight or UTC date-time. A plain
+    comparison of the column with it can be pushed into the Parquet scan."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
+
+
 def ts_on_or_after(ts: str | Column, value: dt.date | dt.datetime) -> Column:
-    return F.unix_micros(col(ts)) >= F.lit(utc_micros(value))
+    return col(ts) >= utc_instant(value)
 
 
 def ts_before(ts: str | Column, value: dt.date | dt.datetime) -> Column:
-    return F.unix_micros(col(ts)) < F.lit(utc_micros(value))
+    return col(ts) < utc_instant(value)
 
 
 def log1p_defined(x: str | Column) -> Column:
