@@ -65,3 +65,16 @@ def gradient_boosting_signals(spark: SparkSession, root: str) -> DataFrame:
 
 def neural_network_signals(spark: SparkSession, root: str) -> DataFrame:
     return tuned_signals(spark, root, "Neural Network", mdl.GRIDS["Neural Network"])
+
+
+def svm_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Tuned linear SVM margins on the test rows with Platt-calibrated
+    class-1 probabilities from out-of-fold training margins."""
+    labelled, train, test = _split(spark, root)
+    folded = training_folds(labelled)
+    grid = mdl.LINEAR_SVM_GRID
+    best = grid[mdl.best_candidate(mdl.fold_scores(spark, "SVM", grid, folded))]
+    oof = mdl.out_of_fold_scores("SVM", best, folded)
+    a, b = mdl.platt_scaling(oof)
+    scored = mdl.fit_and_score("SVM", best, train, test)
+    return mdl.with_platt_probability(scored, a, b).select("model", "ticker", "date", "margin", "probability")
