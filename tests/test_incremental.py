@@ -86,3 +86,12 @@ def test_refresh_in_two_runs_equals_labelled_features(spark, sf001, scratch):
     assert _same(out, labelled_frame(spark, sf001), ["ticker", "date"])
     again = refresh.refresh_labelled(raw, t.assets, t.rate_sheet, state)
     assert _same(again, labelled_frame(spark, sf001), ["ticker", "date"])
+
+
+def test_compaction_keeps_the_table_and_reduces_segments(spark, sf001, scratch):
+    raw = Tables(spark, sf001).bars
+    table = refresh.bar_table(spark, os.path.join(scratch, "clean"))
+    refresh.merge_bar_batches(raw, table, os.path.join(scratch, "q"))
+    assert len(table.segment_paths()) == 1
+    assert _same(table.read(), bars.clean_bars(raw), ["ticker", "ts"])
+    assert refresh.merge_bar_batches(raw, table, os.path.join(scratch, "q")) == []
