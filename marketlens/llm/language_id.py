@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.sampling import fold, sample_per_label
 from marketlens.sources.tables import table_file
@@ -82,9 +83,13 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return fit(sets, [lang for lang, _ in sample])
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``."""
+def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], whole_rows: bool = False) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``. With
+    ``whole_rows`` a struct ``row`` of all its columns takes the place of ``doc_id``."""
     names, weights = model
+    own = F.struct("*").alias("row") if whole_rows else F.col("doc_id")
+    given = docs.select(own, "text")
+    name = given.columns[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,11 +102,11 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
                 best += [names[k] if ok else UNKNOWN for k, ok in zip(top, known)]
                 score += [float(np.clip((1 + v[k]) / 2, 0, 1)) if ok else 0.0 for v, k, ok in zip(values, top, known)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                [batch.column(0), pa.array(best, pa.string()), pa.array(score, pa.float64())],
+                [name, "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    schema = StructType([given.schema[0]]).add("lang_pred", "string").add("score", "double")
+    return given.mapInArrow(run, schema)
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ NOTICES = [
     ("apache-2", "apache license version 2", "apache 2", 2),
     ("apache-2", "licensed under the apache license version 2 0", "apache 2", 3),
     ("bsd", "redistribution and use in source and binary forms with or without modification", "redistribution", 5),
-    ("gpl", "gnu general public license", "gnu general", 2),
+    ("gpl", "gnu general public license", "gnu public", 2),
     ("lgpl", "gnu lesser general public license", "gnu lesser", 2),
     ("mpl", "mozilla public license", "mozilla", 2),
     ("cc-by-nc", "creative commons attribution noncommercial", "attribution noncommercial", 3),

@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.workspace import Workspace
 from marketlens.sources.tables import table_file
 
 # Kind, pattern, number of the group that must be long enough, its least length.
@@ -50,6 +49,7 @@ ENCODINGS = [
 RATE = 0.05
 STEPS_PER_DECADE = 20
 MOST_STEPS = 16 * STEPS_PER_DECADE
+BANDS = 13  # of token length, two for each doubling
 
 
 def _matches(text: Column, pattern: str, group: int = 2) -> Column:
@@ -125,7 +125,7 @@ def _battery(tokens: Column) -> Column:
     def grade(t: Column) -> Column:
         least = F.least(_tail(F.greatest(t["uneven"], F.lit(0.0))), 2 * _tail(t["runs"]), 2 * _tail(t["serial"]))
         step = F.floor(-F.log10(F.greatest(F.least(3 * least, F.lit(1.0)), F.lit(1e-300))) * STEPS_PER_DECADE)
-        return F.struct(t["start"], t["end"], F.least(F.floor(F.log2(t["n"] / 20) * 2), F.lit(12)).cast("int").alias("band"),
+        return F.struct(t["start"], t["end"], F.greatest(F.lit(0), F.least(F.floor(F.log2(t["n"] / 20) * 2), F.lit(BANDS - 1))).cast("int").alias("band"),
                         F.least(step, F.lit(MOST_STEPS)).cast("int").alias("step"))
 
     for stage in (encode, read, centre, sums, grade):
@@ -156,24 +156,24 @@ def _known_spans(text: Column, k: int) -> Column:
         m["start"].alias("start"), F.lit(k + 1).alias("kind"), m["end"].alias("end")))
 
 
-def secret_spans(docs: DataFrame) -> DataFrame:
+def secret_spans(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """``doc_id`` and ``spans``, an array of ``(start, kind, end)`` in order, where
-    ``kind`` counts ``KINDS`` from 1."""
+    ``kind`` counts ``KINDS`` from 1. With ``whole_rows`` also ``row``, a struct of all
+    columns of ``docs``."""
     text = F.coalesce("text", F.lit(""))
+    graded = _battery(F.filter(_matches(text, TOKEN), lambda m: m["value"].rlike("[0-9]")))
+    bounds = _least_structured_step(docs.select(F.explode(graded).alias("t")).select("t.band", "t.step"))
+    first = {r.band: r.from_step for r in bounds.collect()}  # one row per band at most
+    limits = F.array(*[F.lit(first.get(band, MOST_STEPS + 1)) for band in range(BANDS)])
+
     kinds = [_known_spans(text, k) for k in range(len(FORMATS))]
-    tokens = F.filter(_matches(text, TOKEN), lambda m: m["value"].rlike("[0-9]"))
-    work = Workspace(docs.sparkSession, "secrets")
-    found = work.save(docs.select("doc_id", F.array_sort(F.concat(*kinds)).alias("known"), tokens.alias("tokens"))
-                      .select("doc_id", "known", _battery(F.col("tokens")).alias("tokens")), "found")
-
-    bounds = _least_structured_step(found.select(F.explode("tokens").alias("t")).select("t.band", "t.step"))
-    # One row with at most thirteen entries.
-    limits = bounds.agg(F.map_from_entries(F.collect_list(F.struct("band", "from_step"))).alias("limits"))
-    known = F.col("known")
-    random = F.filter("tokens", lambda t: (t["step"] < F.coalesce(F.try_element_at("limits", t["band"]), F.lit(MOST_STEPS + 1)))
-                      & ~F.exists(known, lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
-    return found.crossJoin(F.broadcast(limits)).select("doc_id", F.array_sort(F.concat(known, F.transform(
-        random, lambda t: F.struct(t["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), t["end"].alias("end"))))).alias("spans"))
+    found = docs.select("doc_id", *[F.struct("*").alias("row")] * whole_rows,
+                        F.array_sort(F.concat(*kinds)).alias("known"), graded.alias("tokens"))
+    random = F.filter("tokens", lambda t: (t["step"] < F.element_at(limits, t["band"] + 1))
+                      & ~F.exists("known", lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
+    spans = F.array_sort(F.concat("known", F.transform(random, lambda t: F.struct(
+        t["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), t["end"].alias("end")))))
+    return found.select("doc_id", *["row"] * whole_rows, spans.alias("spans"))
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:

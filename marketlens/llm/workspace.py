@@ -26,6 +26,12 @@ class Workspace:
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def uri(self, name: str) -> str:
+        """Full address of a folder in this run, for readers and writers other than Spark."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        full = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
+
     def drop(self, *names: str) -> None:
         """Delete tables of this run that no returned DataFrame reads any more."""
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
