@@ -1,8 +1,7 @@
 """Monthly bars, returns, rolling features and labelled feature tables.
 
-Everything here works per ticker on monthly rows. The bar-level work is a single
-``groupBy(ticker, month)`` with partial aggregation, which reduces even a
-ticker that holds a third of all bars to one row per month before any shuffle.
+Everything here works per ticker on monthly rows. Bars are shuffled once, by ticker
+and month, so even a ticker that holds a third of all bars is spread over its months.
 After that, every ticker has at most a few hundred monthly rows, so windows
 partitioned by ticker are small; all windows share one partitioning and order,
 so Spark evaluates lag, the rolling frame, the row position and the forward
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import norm_ticker, ts_before, ts_on_or_after, utc_month
-from marketlens.sources.bars import CLEAN_BARS_CTE
+from marketlens.sources.bars import CLEAN_BARS_CTE, winning_prices
 from marketlens.sources.rates import MAIN_RATE_END, MAIN_RATE_START, PARSED_RATES_CTE, dated_rates, monthly_rate
 
 MONTHLY_START = dt.date(1995, 12, 31)
@@ -32,14 +31,23 @@ def by_ticker() -> Window:
     return Window.partitionBy("ticker").orderBy("date")
 
 
+def _last_prices(rows: DataFrame) -> DataFrame:
+    """``rows`` has one row per ticker and ``ts``, with its month as ``date``."""
+    return rows.groupBy("ticker", "date").agg(
+        F.max_by("adj_close", "ts").alias("price"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_bars"))
+
+
 def monthly_price_bars(clean: DataFrame, start: dt.date = MONTHLY_START, end: dt.date = MONTHLY_END) -> DataFrame:
     """Last clean adjusted price per ticker and UTC calendar month; ``end`` is
     exclusive. ``n_bars`` counts the month's clean rows."""
     rows = clean.filter(ts_on_or_after("ts", start) & ts_before("ts", end))
-    last = F.max(F.struct("ts", "adj_close")).alias("last")
-    return rows.groupBy("ticker", utc_month("ts").alias("date")).agg(last, F.count(F.lit(1)).alias("n_bars")).select(
-        "ticker", "date", F.col("last.adj_close").alias("price"), F.col("last.ts").alias("last_ts"), "n_bars"
-    )
+    return _last_prices(rows.select("ticker", utc_month("ts").alias("date"), "ts", "adj_close"))
+
+
+def monthly_bars_from_raw(raw: DataFrame, start: dt.date = MONTHLY_START, end: dt.date = MONTHLY_END) -> DataFrame:
+    """``monthly_price_bars`` straight from raw bars: versions and months are resolved
+    on the same partitioning."""
+    return _last_prices(winning_prices(raw, ts_on_or_after("ts", start) & ts_before("ts", end)))
 
 
 def with_returns(monthly: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def clean_bars_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_bars_frame(spark: SparkSession, root: str) -> DataFrame:
-    return feat.monthly_price_bars(clean_bars_frame(spark, root))
+    return feat.monthly_bars_from_raw(Tables(spark, root).bars)
 
 
 def rates_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -7,18 +7,16 @@ and bar time. The winner is decided by a total order on the row's own values
 so the result never depends on row order, partitioning or how often a batch
 was repeated.
 
-Resolution is a ``groupBy(ticker, ts)`` taking ``max`` of a struct whose
-leading fields are the order keys. That aggregates map-side before the shuffle
-(exact repeats collapse early) and needs no sort of whole partitions; the key
-has the cardinality of bars, so no single ticker can overload one task.
+Versions of a key are brought together by one shuffle and resolved by one sort.
+The key has the cardinality of bars, so no single ticker can overload one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import nan_to_null, norm_ticker
+from marketlens.functions.columns import nan_to_null, norm_ticker, utc_month
 
 BAR_COLUMNS = [
     "ticker", "ts", "open", "high", "low", "close", "adj_close",
@@ -60,11 +58,26 @@ def quarantined_bars(normalised: DataFrame) -> DataFrame:
     return normalised.filter(F.col("reason").isNotNull())
 
 
-def resolve_versions(valid: DataFrame, keys: tuple[str, ...] = ("ticker", "ts")) -> DataFrame:
-    """One winning row per key among valid rows (see module docstring)."""
-    winner = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w")
-    out = valid.groupBy(*keys).agg(winner)
-    return out.select(*keys, *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS if c not in keys])
+def resolve_versions(valid: DataFrame) -> DataFrame:
+    """One winning row per ticker and bar time among valid rows."""
+    return _winners(valid.select(*BAR_COLUMNS).repartition("ticker", "ts"), ["ticker", "ts"], WINNER_ORDER)
+
+
+def _winners(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of each key. ``rows`` are already partitioned by the keys or some
+    of them, so this sorts but does not shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order]))
+    return rows.withColumn("_place", place).filter("_place = 1").drop("_place")
+
+
+def winning_prices(raw: DataFrame, where: Column) -> DataFrame:
+    """``ticker``, UTC ``date`` (month), ``ts`` and ``adj_close`` of the clean bars that
+    satisfy ``where``, partitioned by ticker and month. The price of a bar is settled by
+    five columns, so nothing else is read."""
+    rows = raw.filter(where & quarantine_reason().isNull()).select(
+        norm_ticker("ticker").alias("ticker"), utc_month("ts").alias("date"), "ts", "adj_close", "received_at", "batch_id")
+    won = _winners(rows.repartition("ticker", "date"), ["ticker", "date", "ts"], ["received_at", "batch_id", "adj_close"])
+    return won.select("ticker", "date", "ts", "adj_close")
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:

@@ -39,12 +39,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small marker file (fails if it already exists)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def new_version_name() -> str:
@@ -77,13 +74,6 @@ def write_table(df: DataFrame, table: str, sort_by: list[str] | None = None, fmt
     return path
 
 
-def read_latest(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    path = latest_version(spark, table)
-    if path is None:
-        raise FileNotFoundError(f"table {table} has no finished version")
-    return spark.read.format(fmt).load(path)
-
-
 def write_and_read(df: DataFrame, table: str, sort_by: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` as a table version and return the read-back frame,
     which also cuts the lineage for everything computed from it."""

@@ -1,50 +1,37 @@
 """Structured Streaming upkeep of the clean bar table, the monthly bars and
 the resolved decision table.
 
-Each stream normalises rows as the batch jobs do and keeps, in Spark's state
-store, the current winner of every key (``groupBy(key).agg(max(struct))`` in
-update mode). Every micro-batch emits only the keys whose winner changed; a
-``foreachBatch`` sink commits them as a segment named after the batch id
-(``sources.segments``), so a replayed micro-batch after a failure is skipped
-and nothing is applied twice. Progress, offsets and state live in the
-checkpoint folder; a restart resumes from it.
-
-Bars may arrive up to 400 days after their bar time. The stream is read in
-arrival order, so the largest bar time seen never exceeds the current arrival
-time, and a watermark of 401 days on ``ts`` never drops a row that keeps that
-promise while still letting Spark evict state for old bars.
+Every micro-batch writes its own rows, normalised and resolved as in the batch
+jobs, as one committed segment (``sources.segments``). Reading resolves the versions
+of all segments by the same total order, so rows may arrive arbitrarily late, in any
+order and more than once, and no state has to be kept per key. Offsets live in the
+checkpoint folder. A micro-batch that is replayed after a stop finds its commit and
+is skipped, or repeats it if the stop came before the commit was finished.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import utc_month
 from marketlens.operators import features as feat
 from marketlens.session import run_folder
-from marketlens.sources import bars, signals
+from marketlens.sources import bars, signals, store
 from marketlens.sources.segments import SegmentTable
-from marketlens.sources.tables import BARS_SCHEMA, SIGNALS_SCHEMA
-
-BAR_LATENESS = "401 days"
+from marketlens.sources.tables import BARS_SCHEMA, SIGNALS_SCHEMA, table_file
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``root``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` under ``root``, a folder of Parquet files or one file."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
-
-
-def _bar_winners(stream: DataFrame) -> DataFrame:
-    valid = bars.valid_bars(bars.normalise_bars(stream))
-    winner = F.max(F.struct(*[F.col(c) for c in bars.WINNER_ORDER])).alias("w")
-    out = valid.withWatermark("ts", BAR_LATENESS).groupBy("ticker", "ts").agg(winner)
-    return out.select("ticker", "ts", *[F.col(f"w.{c}").alias(c) for c in bars.BAR_COLUMNS if c not in ("ticker", "ts")])
+    if store.is_folder(spark, table_file(root, name)):
+        return reader.parquet(table_file(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -58,31 +45,23 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
+def _commit_id(batch_id: int) -> str:
+    return f"epoch-{batch_id:012d}"
+
+
 def stream_clean_bars(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> SegmentTable:
     """Upsert streamed bars into the segment table under ``out``; invalid rows
     go to ``out/quarantine``."""
     spark = stream.sparkSession
     table = SegmentTable(spark, os.path.join(out, "clean_bars"), bars.resolve_versions)
-    quarantine_t = SegmentTable(spark, os.path.join(out, "quarantine"), lambda rows: rows)
+    quarantine = SegmentTable(spark, os.path.join(out, "quarantine"), lambda rows: rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        commit = f"epoch-{batch_id:012d}"
-        if table.is_committed(commit):
-            return
-        table.commit(commit, batch, None)
+        rows = bars.normalise_bars(batch)
+        quarantine.commit(_commit_id(batch_id), bars.quarantined_bars(rows))
+        table.commit(_commit_id(batch_id), bars.resolve_versions(bars.valid_bars(rows)))
 
-    norm = bars.normalise_bars(stream)
-    quarantine = bars.quarantined_bars(norm)
-
-    def quarantine_sink(batch: DataFrame, batch_id: int) -> None:
-        commit = f"epoch-{batch_id:012d}"
-        if not quarantine_t.is_committed(commit):
-            quarantine_t.commit(commit, batch, None)
-
-    _run(_bar_winners(stream).writeStream.outputMode("update").foreachBatch(sink),
-         os.path.join(checkpoint, "bars"), available_now)
-    _run(quarantine.writeStream.outputMode("append").foreachBatch(quarantine_sink),
-         os.path.join(checkpoint, "quarantine"), available_now)
+    _run(stream.writeStream.foreachBatch(sink), os.path.join(checkpoint, "bars"), available_now)
     return table
 
 
@@ -94,34 +73,34 @@ def bars_stream_upsert(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def stream_monthly_bars(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> SegmentTable:
-    """Keep monthly last-price bars current: each micro-batch upserts its
-    bar winners, then recomputes only the (ticker, month) keys it touched
-    from the clean table and commits them with the batch's version."""
+    """Keep monthly last-price bars current. Each micro-batch adds its clean bars, in
+    order of their year, and recomputes the (ticker, month) keys that it touched. The
+    Parquet statistics let it skip the files and row groups of other years."""
     spark = stream.sparkSession
     clean = SegmentTable(spark, os.path.join(out, "clean_bars"), bars.resolve_versions)
 
     def latest(rows: DataFrame) -> DataFrame:
-        key = ["ticker", "date"]
-        best = rows.groupBy(*key).agg(F.max("version").alias("version"))
-        return rows.join(best, [*key, "version"]).drop("version")
+        version = F.max("version").over(Window.partitionBy("ticker", "date"))
+        return rows.withColumn("_latest", version).filter("version = _latest").drop("_latest", "version")
 
     monthly = SegmentTable(spark, os.path.join(out, "monthly_bars"), latest)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        commit = f"epoch-{batch_id:012d}"
+        commit = _commit_id(batch_id)
         if monthly.is_committed(commit):
             return
-        segment = clean.commit(commit, batch, None) if not clean.is_committed(commit) else None
-        if segment is None:
-            segment = [p for p in clean.segment_paths() if os.path.basename(p).startswith(commit)][0]
-        touched = spark.read.parquet(segment).select("ticker", utc_month("ts").alias("date")).distinct()
-        current = clean.read()
-        rows = current.withColumn("date", utc_month("ts")).join(touched, ["ticker", "date"], "left_semi")
-        fresh = feat.monthly_price_bars(rows.drop("date"))
-        monthly.commit(commit, fresh.withColumn("version", F.lit(batch_id).cast("long")), None)
-
-    _run(_bar_winners(stream).writeStream.outputMode("update").foreachBatch(sink),
-         os.path.join(checkpoint, "monthly"), available_now)
+        own = bars.resolve_versions(bars.valid_bars(bars.normalise_bars(batch)))
+        clean.commit(commit, own.withColumn("year", F.year(utc_month("ts"))).repartitionByRange("year", "ticker"))
+        touched = spark.read.parquet(clean.live()[commit]).select(
+            "ticker", utc_month("ts").alias("date"), "year").distinct()
+        years = [r.year for r in touched.select("year").distinct().collect()]  # one row per year
+        if not years:
+            return
+        current = clean.read(where=F.col("year").isin(years)).withColumn("date", utc_month("ts"))
+        fresh = feat.monthly_price_bars(current.join(touched, ["ticker", "date"], "left_semi"))
+        monthly.commit(commit, fresh.withColumn("version", F.lit(batch_id).cast("long")))
+
+    _run(stream.writeStream.foreachBatch(sink), os.path.join(checkpoint, "monthly"), available_now)
     return monthly
 
 
@@ -132,18 +111,13 @@ def monthly_bars_stream(spark: SparkSession, root: str, out: str | None = None)
 
 
 def stream_latest_signals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> SegmentTable:
-    """Upsert streamed decisions into the resolved decision table. State
-    holds one winner per (model, ticker, month), the size of the result."""
-    spark = stream.sparkSession
-    table = SegmentTable(spark, os.path.join(out, "signals_latest"), signals.resolve_signals)
-    winners = signals.resolve_signals(signals.normalise_signals(stream))
+    """Upsert streamed decisions into the resolved decision table."""
+    table = SegmentTable(stream.sparkSession, os.path.join(out, "signals_latest"), signals.resolve_signals)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        commit = f"epoch-{batch_id:012d}"
-        if not table.is_committed(commit):
-            table.commit(commit, batch, None)
+        table.commit(_commit_id(batch_id), signals.signals_latest(batch))
 
-    _run(winners.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
     return table
 
 

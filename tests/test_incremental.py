@@ -1,14 +1,17 @@
 """Incremental and streaming jobs end equal to the batch jobs, whatever the
 delivery split, and replays change nothing."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import features as feat
 from marketlens.plans import refresh
 from marketlens.plans.features import labelled_frame
-from marketlens.sources import bars, signals
+from marketlens.sources import bars, rates, signals
+from marketlens.sources.segments import SegmentTable
 from marketlens.sources.tables import BARS_SCHEMA, SIGNALS_SCHEMA, Tables
 from marketlens.streaming import upserts
 from support import frames_match
@@ -40,18 +43,62 @@ def _write_by_year(df, column, folder):
     return len(years)
 
 
-def test_bar_stream_restarts_from_checkpoint(spark, sf001, scratch):
+def _bar(day, price, received, source="eod"):
+    """A made-up bar."""
+    ts = dt.datetime.fromisoformat(f"{day}T16:30:00+00:00")
+    return ("ABC.L", ts, price, price, price, price, price, 10, source, dt.datetime.fromisoformat(f"{received}T00:00:00+00:00"), 1)
+
+
+@pytest.fixture()
+def late_fix(spark, scratch):
+    """Deliveries of one ticker in three files, the last with a fix two years late."""
+    deliveries = [[_bar("2009-01-19", 10.0, "2009-01-20"), _bar("2009-01-20", 11.0, "2009-01-21"), _bar("2009-01-21", -1.0, "2009-01-22")],
+                  [_bar("2011-02-01", 20.0, "2011-02-02")], [_bar("2009-01-20", 12.0, "2011-03-01", "fix")]]
+    folder = os.path.join(scratch, "bars.parquet")
+    for rows in deliveries:
+        spark.createDataFrame(rows, BARS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return scratch
+
+
+def test_streams_take_late_fixes_from_a_folder_over_micro_batches(spark, late_fix, scratch):
+    raw = Tables(spark, late_fix).bars
+    stream = lambda: upserts.read_stream(spark, late_fix, "bars", BARS_SCHEMA, max_files=1)
+    table = upserts.stream_clean_bars(stream(), os.path.join(scratch, "a"), os.path.join(scratch, "ca"))
+    assert len(table.commits()) == 3
+    assert _same(table.read(), bars.clean_bars(raw), ["ticker", "ts"])
+    monthly = upserts.stream_monthly_bars(stream(), os.path.join(scratch, "b"), os.path.join(scratch, "cb"))
+    assert [(str(r.date), r.price, r.n_bars) for r in monthly.read().orderBy("date").collect()] == [
+        ("2009-01-01", 12.0, 2), ("2011-02-01", 20.0, 1)]
+    assert _same(upserts.bars_stream_upsert(spark, late_fix), bars.clean_bars(raw), ["ticker", "ts"])
+
+
+def test_stream_resumes_after_a_stop_inside_a_commit(spark, late_fix, scratch, monkeypatch):
+    """The second micro-batch stops while it writes its ledger entry."""
+    stream = lambda: upserts.read_stream(spark, late_fix, "bars", BARS_SCHEMA, max_files=1)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write = SegmentTable.commit
+
+    def stops(self, commit, rows, *args, **kwargs):
+        if commit.endswith("1") and self.root.endswith("clean_bars"):
+            os.makedirs(os.path.join(self.root, "ledger", commit, "v0-half-written"))
+            raise RuntimeError("stopped")
+        return write(self, commit, rows, *args, **kwargs)
+
+    monkeypatch.setattr(SegmentTable, "commit", stops)
+    with pytest.raises(Exception, match="stopped"):
+        upserts.stream_clean_bars(stream(), out, checkpoint)
+    monkeypatch.setattr(SegmentTable, "commit", write)
+    table = upserts.stream_clean_bars(stream(), out, checkpoint)
+    assert len(table.commits()) == 3
+    assert _same(table.read(), bars.clean_bars(Tables(spark, late_fix).bars), ["ticker", "ts"])
+
+
+def test_bar_stream_equals_the_batch_job(spark, sf001, scratch):
     raw = Tables(spark, sf001).bars
     src = os.path.join(scratch, "src")
-    n = _write_by_year(raw, "received_at", src)
-    assert n > 2
-    out = os.path.join(scratch, "out")
-    ckpt = os.path.join(scratch, "ckpt")
-    pattern = os.path.join(src, "part*", "*.parquet")
-    stream = spark.readStream.schema(BARS_SCHEMA).option("maxFilesPerTrigger", 5).parquet(pattern)
-    upserts.stream_clean_bars(stream, out, ckpt)
-    stream = spark.readStream.schema(BARS_SCHEMA).option("maxFilesPerTrigger", 5).parquet(pattern)
-    table = upserts.stream_clean_bars(stream, out, ckpt)
+    assert _write_by_year(raw, "received_at", src) > 2
+    stream = spark.readStream.schema(BARS_SCHEMA).option("maxFilesPerTrigger", 5).parquet(os.path.join(src, "part*", "*.parquet"))
+    table = upserts.stream_clean_bars(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     assert _same(table.read(), bars.clean_bars(raw), ["ticker", "ts"])
 
 
@@ -88,10 +135,26 @@ def test_refresh_in_two_runs_equals_labelled_features(spark, sf001, scratch):
     assert _same(again, labelled_frame(spark, sf001), ["ticker", "date"])
 
 
+def test_refresh_drops_rows_of_a_removed_asset(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    state = os.path.join(scratch, "state")
+    before = refresh.refresh_labelled(t.bars, t.assets, t.rate_sheet, state)
+    gone, moved = [r.ticker for r in before.groupBy("ticker").count().orderBy("ticker").limit(2).collect()]
+    assets = t.assets.where(F.col("ticker") != gone).withColumn(
+        "cash_series", F.when(F.col("ticker") == moved, "USD_1M").otherwise(F.col("cash_series")))
+    after = refresh.refresh_labelled(t.bars, assets, t.rate_sheet, state)
+    want = feat.labelled_features(feat.monthly_bars_from_raw(t.bars), assets, rates.rate_sheet_ingest(t.rate_sheet))
+    assert not after.where(F.col("ticker") == gone).count()
+    assert _same(after, want, ["ticker", "date"])
+    assert _same(refresh.refresh_labelled(t.bars, t.assets, t.rate_sheet, state), labelled_frame(spark, sf001), ["ticker", "date"])
+
+
 def test_compaction_keeps_the_table_and_reduces_segments(spark, sf001, scratch):
     raw = Tables(spark, sf001).bars
     table = refresh.bar_table(spark, os.path.join(scratch, "clean"))
     refresh.merge_bar_batches(raw, table, os.path.join(scratch, "q"))
-    assert len(table.segment_paths()) == 1
+    assert len(table.live()) > 2
+    table.compact()
+    assert len(table.live()) == 1
     assert _same(table.read(), bars.clean_bars(raw), ["ticker", "ts"])
     assert refresh.merge_bar_batches(raw, table, os.path.join(scratch, "q")) == []

@@ -15,6 +15,14 @@ def test_bar_time_bounds_are_pushed_into_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(ts," in text and "LessThan(ts," in text
 
 
+def test_monthly_bars_read_five_columns_and_shuffle_once(spark, sf001):
+    text = plan_text(ingest.monthly_bars_frame(spark, sf001)).split("Initial Plan")[-1]
+    schema = text[text.index("ReadSchema: struct<"):].split(">")[0]
+    assert sorted(c.split(":")[0] for c in schema.removeprefix("ReadSchema: struct<").split(",")) == [
+        "adj_close", "batch_id", "received_at", "ticker", "ts"]
+    assert text.count("Exchange") == 1 and text.count("Sort [") == 1 and "SortAggregate" not in text
+
+
 @pytest.mark.parametrize("job", [
     features.labelled_frame, backtest.strategy_returns_frame, backtest.prediction_pivot,
     screening.universe_screen, models.knn_classify, features.stratified_folds,
