@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -55,8 +54,11 @@ def _size_bands(num: int, den: int) -> list[tuple[int, int, int, int]]:
         high = max(low + 1, math.ceil(low * max(1.5, den / num)) + 1)
         differ = 2 * (high - 1) * (den - num) // (den + num)
         segments = differ + 1
-        # Room for segments that stay empty in the smallest sets of the band.
-        segments += int(1.3 * segments * math.exp(-low / segments)) if differ else 0
+        # Room for the segments that stay empty in the smallest sets dealt here, found
+        # by repetition since more segments leave more of them empty.
+        for _ in range(20 if differ else 0):
+            empty = segments * math.exp(-low * num / den / segments)
+            segments = differ + 1 + int(empty + 2 * math.sqrt(empty))
         bands.append((low, high, differ, segments))
         low = high
     return bands
