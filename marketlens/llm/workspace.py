@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.session import run_folder
 
 
+# Spark keeps shuffle files until the driver collects its garbage; with this setting
+# they go when the write that needed them ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """A new folder for one run of a job; it removes only what it wrote itself."""
 
@@ -22,7 +27,12 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under a name unused in this run and return it read back."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
