@@ -13,7 +13,8 @@ blocks that can hold a linked pair:
    passage, so unrelated documents stay apart.
 3. Within each group the incidence rows are multiplied block by block. Overlap
    counts accumulate over column slices, and pairs that can no longer reach the
-   overlap that their sizes ask for are discarded.
+   overlap that their sizes ask for are discarded. Sets whose sizes alone rule out a
+   link are kept out of each other's blocks.
 4. Links found are reduced to a spanning forest inside each block, and the
    connected components of what remains are the result.
 
@@ -40,7 +41,7 @@ from marketlens.llm.pair_blocks import pair_blocks
 from marketlens.llm.workspace import Workspace
 from marketlens.sources.tables import table_file
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 COLUMN_SLICE = 4096
 ROUNDS = 4
 MAX_SIZE = 1 << 31
@@ -248,7 +249,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = classes.join(groups.withColumnRenamed("node", "mark"), "mark").select(
         F.col("component").alias("group"), F.col("first_id").alias("doc_id"), "mark")
     sets = work.save(_candidate_sets(docs, wanted, words), "sets")
-    links = (pair_blocks(sets, "group", "doc_id", BLOCK_ROWS)
+    # Linked sets are at most one step of den / num apart in size.
+    level = F.floor(F.log(F.octet_length("shingles") / 8) / math.log(den / num) + 1e-9)
+    near_sizes = sets.withColumn("level", F.explode(F.array(level, level + 1))).withColumn("group", F.xxhash64("group", "level"))
+    links = (pair_blocks(near_sizes.drop("level"), "group", "doc_id", BLOCK_ROWS)
              .groupBy("group", "part_a", "part_b").applyInPandas(_block_links(num, den), "a long, b long"))
     copies = (sizes.join(classes.where("copies > 1"), ["mark", "mark2"])
               .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
