@@ -161,33 +161,67 @@ def _chains(rows: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Shingles that can count in an overlap: those of two documents at least."""
+    if left is right:
+        values, counts = np.unique(np.concatenate(left), return_counts=True)
+        return values[counts > 1]
+    return np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)))
+
+
+def _column_numbers(shingles: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    if not len(columns):
+        return np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(columns, shingles), len(columns) - 1)
+    return at[columns[at] == shingles]
+
+
+def _incidence(rows: list[np.ndarray], start: int, width: int) -> np.ndarray:
+    matrix = np.zeros((len(rows), width), np.float32)
+    for i, columns in enumerate(rows):
+        matrix[i, columns[np.searchsorted(columns, start):np.searchsorted(columns, start + width)] - start] = 1
+    return matrix
+
+
 def overlap_links(left: list[np.ndarray], right: list[np.ndarray], num: int, den: int) -> np.ndarray:
-    """Boolean matrix of the pairs with ``den * overlap >= num * union``."""
-    sizes = np.array([len(s) for s in left])[:, None], np.array([len(s) for s in right])[None, :]
-    need = -(-num * (sizes[0] + sizes[1]) // (num + den))  # least overlap for these sizes
-    open_pairs = np.minimum(*sizes) >= need
-    overlap = np.zeros(open_pairs.shape, np.int64)
+    """Boolean matrix of the pairs with ``den * overlap >= num * union``. To compare a
+    list with itself, pass it twice; the diagonal is then without meaning."""
+    sides = [left, right]
+    sizes = [np.array([len(s) for s in side]) for side in sides]
+    need = -(-num * (sizes[0][:, None] + sizes[1][None, :]) // (num + den))  # least overlap for these sizes
+    open_pairs = np.minimum(sizes[0][:, None], sizes[1][None, :]) >= need
+    if left is right:
+        np.fill_diagonal(open_pairs, False)
+    kept = [np.arange(len(side)) for side in sides]
+    # Documents with too few common shingles drop out, which leaves fewer common ones.
+    while open_pairs.any():
+        columns = _common(*sides)
+        rows = [[_column_numbers(s, columns) for s in sides[0]]]
+        rows.append(rows[0] if left is right else [_column_numbers(s, columns) for s in sides[1]])
+        counts = [np.array([len(r) for r in side]) for side in rows]
+        open_pairs = open_pairs & (np.minimum(counts[0][:, None], counts[1][None, :]) >= need[np.ix_(*kept)])
+        stay = [open_pairs.any(1), open_pairs.any(0)]
+        if stay[0].all() and stay[1].all():
+            break
+        open_pairs = open_pairs[np.ix_(*stay)]
+        kept = [k[s] for k, s in zip(kept, stay)]
+        same = [[side[i] for i in np.flatnonzero(s)] for side, s in zip(sides, stay)]
+        sides = [same[0], same[0]] if left is right else same
+    linked = np.zeros(need.shape, bool)
     if not open_pairs.any():
-        return open_pairs
-    columns = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)))
-    rest = [np.array([len(s) for s in side]) for side in (left, right)]
+        return linked
+
+    need = need[np.ix_(*kept)]
+    overlap = np.zeros(need.shape, np.int64)
     for start in range(0, len(columns), COLUMN_SLICE):
-        part = columns[start:start + COLUMN_SLICE]
-        top = U(part[-1])
-        rows, factors = (np.flatnonzero(open_pairs.any(1)), np.flatnonzero(open_pairs.any(0))), []
-        for k, (side, kept) in enumerate(zip((left, right), rows)):
-            matrix = np.zeros((len(kept), len(part)), np.float32)
-            for i, r in enumerate(kept):
-                inside = side[r][np.searchsorted(side[r], part[0]):np.searchsorted(side[r], top, "right")]
-                at = np.searchsorted(part, inside)
-                matrix[i, at[part[at] == inside]] = 1
-                rest[k][r] = len(side[r]) - np.searchsorted(side[r], top, "right")
-            factors.append(matrix)
-        overlap[np.ix_(*rows)] += (factors[0] @ factors[1].T).astype(np.int64)
+        width = min(COLUMN_SLICE, len(columns) - start)
+        overlap += (_incidence(rows[0], start, width) @ _incidence(rows[1], start, width).T).astype(np.int64)
+        rest = [np.array([len(r) - np.searchsorted(r, start + width) for r in side]) for side in rows]
         open_pairs &= overlap + np.minimum(rest[0][:, None], rest[1][None, :]) >= need
         if not open_pairs.any():
             break
-    return open_pairs & (overlap >= need)
+    linked[np.ix_(*kept)] = open_pairs
+    return linked
 
 
 def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
@@ -212,7 +246,9 @@ def _block_links(num: int, den: int):
         b = np.flatnonzero(part == block["part_b"].iloc[0])
         if not len(a) or not len(b):
             return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-        return _forest(overlap_links([sets[i] for i in a], [sets[i] for i in b], num, den), ids[a], ids[b])
+        left = [sets[i] for i in a]
+        right = left if block["part_a"].iloc[0] == block["part_b"].iloc[0] else [sets[i] for i in b]
+        return _forest(overlap_links(left, right, num, den), ids[a], ids[b])
 
     return run
 
