@@ -11,11 +11,15 @@ blocks that can hold a linked pair:
    are chained together, and each chain is a candidate group. Unlike single
    shingles, a whole segment is hardly ever shared through a common phrase or
    passage, so unrelated documents stay apart.
-3. Within each group the incidence rows are multiplied block by block. Overlap
+3. Each set also has a sketch, the number of its shingles in each of about a quarter
+   as many buckets. Sketches differ by no more than their sets do, so pairs whose
+   sketches differ by more than ``d`` are ruled out. That splits the candidate groups
+   into small ones before any whole set is moved.
+4. Within each group the incidence rows are multiplied block by block. Overlap
    counts accumulate over column slices, and pairs that can no longer reach the
    overlap that their sizes ask for are discarded. Sets whose sizes alone rule out a
    link are kept out of each other's blocks.
-4. Links found are reduced to a spanning forest inside each block, and the
+5. Links found are reduced to a spanning forest inside each block, and the
    connected components of what remains are the result.
 
 The result is exact for every threshold: no cap on groups, partners or text
@@ -32,7 +36,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -90,24 +94,30 @@ def _fingerprint(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
     return tuple(mix(sums + U(len(shingles))))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    buckets = max(8, 1 << max(0, int(len(shingles)).bit_length() - 2))
+    counts = np.bincount((shingles % U(buckets)).astype(np.int64), minlength=buckets)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
     return batch.column(column).cast(pa.large_binary()).to_pylist()
 
 
 def shingle_sizes(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, set size ``n_shingles`` and a 128-bit fingerprint of the set."""
+    """``doc_id``, set size ``n_shingles``, a 128-bit fingerprint and a sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in _texts(batch)]
             marks = np.array([_fingerprint(s) for s in sets], U).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(marks[:, 0].copy()), pa.array(marks[:, 1].copy())],
-                ["doc_id", "n_shingles", "mark", "mark2"])
+                 pa.array(marks[:, 0].copy()), pa.array(marks[:, 1].copy()), pa.array(map(_sketch, sets), pa.binary())],
+                ["doc_id", "n_shingles", "mark", "mark2", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, mark long, mark2 long")
+        run, f"doc_id {kind}, n_shingles long, mark long, mark2 long, sketch binary")
 
 
 def _segment_rows(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
@@ -238,14 +248,27 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataF
     return links[links["a"] != links["b"]].drop_duplicates()
 
 
+def _sketch_links(num: int, den: int):
+    """Link the pairs of a block that their sketches do not rule out."""
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        width = min(map(len, block["sketch"]))
+        folded = np.array([np.frombuffer(s, np.uint8).reshape(-1, width).sum(0, dtype=np.int32) for s in block["sketch"]])
+        ids, part, sizes = (block[c].to_numpy(np.int64) for c in ("doc_id", "part", "n_shingles"))
+        a, b = part == block["part_a"].iloc[0], part == block["part_b"].iloc[0]
+        room = (sizes[a][:, None] + sizes[b][None, :]) * (den - num) // (den + num)
+        for left, right in zip(np.ascontiguousarray(folded[a].T), np.ascontiguousarray(folded[b].T)):
+            room -= np.abs(left[:, None] - right[None, :])
+        return _forest(room >= 0, ids[a], ids[b])
+
+    return run
+
+
 def _block_links(num: int, den: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, U) for s in block["shingles"]]
         ids, part = block["doc_id"].to_numpy(np.int64), block["part"].to_numpy()
         a = np.flatnonzero(part == block["part_a"].iloc[0])
         b = np.flatnonzero(part == block["part_b"].iloc[0])
-        if not len(a) or not len(b):
-            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
         left = [sets[i] for i in a]
         right = left if block["part_a"].iloc[0] == block["part_b"].iloc[0] else [sets[i] for i in b]
         return _forest(overlap_links(left, right, num, den), ids[a], ids[b])
@@ -281,15 +304,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = (sizes.where("n_shingles > 0").groupBy("mark", "mark2")
                .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
 
-    groups = connected_components(_chains(_segment_rows(docs, words, num, den)), work, "groups")
-    wanted = classes.join(groups.withColumnRenamed("node", "mark"), "mark").select(
-        F.col("component").alias("group"), F.col("first_id").alias("doc_id"), "mark")
-    sets = work.save(_candidate_sets(docs, wanted, words), "sets")
-    # Linked sets are at most one step of den / num apart in size.
-    level = F.floor(F.log(F.octet_length("shingles") / 8) / math.log(den / num) + 1e-9)
-    near_sizes = sets.withColumn("level", F.explode(F.array(level, level + 1))).withColumn("group", F.xxhash64("group", "level"))
-    links = (pair_blocks(near_sizes.drop("level"), "group", "doc_id", BLOCK_ROWS)
-             .groupBy("group", "part_a", "part_b").applyInPandas(_block_links(num, den), "a long, b long"))
+    def compare(members: DataFrame, size: Column, run) -> DataFrame:
+        # Linked sets are at most one step of den / num apart in size.
+        level = F.floor(F.log(size) / math.log(den / num) + 1e-9)
+        near = members.withColumn("level", F.explode(F.array(level, level + 1)))
+        return (pair_blocks(near.withColumn("cell", F.xxhash64("group", "level")).drop("group", "level"), "cell", "doc_id", BLOCK_ROWS)
+                .groupBy("cell", "part_a", "part_b").applyInPandas(run, "a long, b long"))
+
+    chained = connected_components(_chains(_segment_rows(docs, words, num, den)), work, "chains")
+    wanted = work.save(classes.join(chained, F.col("mark") == F.col("node")).select(
+        F.col("component").alias("group"), F.col("first_id").alias("doc_id"), "mark"), "wanted")
+    sketches = sizes.join(wanted, ["doc_id", "mark"]).select("group", "doc_id", "n_shingles", "sketch")
+    groups = connected_components(compare(sketches, F.col("n_shingles"), _sketch_links(num, den)), work, "groups")
+    grouped = wanted.join(groups, F.col("doc_id") == F.col("node")).select(F.col("component").alias("group"), "doc_id", "mark")
+    sets = work.save(_candidate_sets(docs, grouped, words), "sets")
+    links = compare(sets, F.octet_length("shingles") / 8, _block_links(num, den))
     copies = (sizes.join(classes.where("copies > 1"), ["mark", "mark2"])
               .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     reached = connected_components(links.unionAll(copies), work, "links")
@@ -297,7 +326,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     result = work.save(
         sizes.join(reached, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "result")
-    work.drop("sizes", "sets")
+    work.drop("sizes", "sets", "wanted")
     return result
 
 
