@@ -10,7 +10,8 @@ from marketlens.operators import features as feat
 from marketlens.operators import knn
 from marketlens.operators import models as mdl
 from marketlens.plans.features import labelled_frame
-from marketlens.sources import store
+from marketlens.sources import signals, store
+from marketlens.sources.tables import Tables
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +76,16 @@ def svm_probability(spark: SparkSession, root: str) -> DataFrame:
     grid = mdl.LINEAR_SVM_GRID
     best = grid[mdl.best_candidate(mdl.fold_scores(spark, "SVM", grid, folded))]
     oof = mdl.out_of_fold_scores("SVM", best, folded)
-    a, b = mdl.platt_scaling(oof)
+    sigmoid = mdl.platt_scaling(store.write_and_read(oof, "svm_out_of_fold"))
     scored = mdl.fit_and_score("SVM", best, train, test)
-    return mdl.with_platt_probability(scored, a, b).select("model", "ticker", "date", "margin", "probability")
+    return mdl.with_platt_probability(scored, sigmoid).select("model", "ticker", "date", "margin", "probability")
+
+
+def svm_probability_from_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Class-1 probabilities of stored out-of-fold SVM margins, calibrated on the
+    training months that have a label."""
+    latest = store.write_and_read(signals.margins_latest(Tables(spark, root).svm_margins), "svm_margins_latest")
+    train = latest.filter(F.col("date") <= F.lit(feat.TRAIN_END)).join(
+        labelled_frame(spark, root).select("ticker", "date", "target"), ["ticker", "date"])
+    sigmoid = mdl.platt_scaling(store.write_and_read(train.select("margin", "target"), "svm_calibration"))
+    return mdl.with_platt_probability(latest.select(F.lit("SVM").alias("model"), "ticker", "date", "margin"), sigmoid)

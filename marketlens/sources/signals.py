@@ -36,6 +36,14 @@ def signals_latest(signals: DataFrame) -> DataFrame:
     return resolve_signals(normalise_signals(signals))
 
 
+def margins_latest(margins: DataFrame) -> DataFrame:
+    """One finite support-vector margin per ticker and month (``date``)."""
+    finite = margins.filter(F.abs("margin") < float("inf"))  # false for NaN, which sorts above infinity
+    winner = F.max(F.struct("emitted_at", "run_id", "margin")).alias("w")
+    return finite.groupBy(norm_ticker("ticker").alias("ticker"), F.col("month").alias("date")).agg(winner).select(
+        "ticker", "date", F.col("w.margin").alias("margin"))
+
+
 def monthly_decisions(latest: DataFrame) -> DataFrame:
     """Readable decisions: month as ``yyyy-MM`` and Invest / Don't Invest."""
     decision = F.when(F.col("prediction") == 1, F.lit("Invest")).otherwise(F.lit("Don't Invest"))

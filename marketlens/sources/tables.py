@@ -72,12 +72,23 @@ SIGNALS_SCHEMA = T.StructType(
     ]
 )
 
+SVM_MARGINS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("margin", T.DoubleType()),
+        T.StructField("emitted_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "bars": BARS_SCHEMA,
     "assets": ASSETS_SCHEMA,
     "rate_sheet": RATE_SHEET_SCHEMA,
     "baskets": BASKETS_SCHEMA,
     "signals": SIGNALS_SCHEMA,
+    "svm_margins": SVM_MARGINS_SCHEMA,
 }
 
 

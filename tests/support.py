@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["bars", "assets", "rate_sheet", "panel", "baskets", "signals"]
+TABLES = ["bars", "assets", "rate_sheet", "panel", "baskets", "signals", "svm_margins"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

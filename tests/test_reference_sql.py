@@ -10,7 +10,8 @@ from marketlens.operators import features as feat
 from marketlens.operators import knn
 from marketlens.operators import portfolio as pf
 from marketlens.operators import screening as sc
-from marketlens.plans import allocation, backtest, features, ingest, models, screening
+from marketlens.operators import performance as perf
+from marketlens.plans import allocation, backtest, features, ingest, models, performance, screening
 from marketlens.sources import bars, master, panel, rates, signals
 from support import compare_with_sql
 
@@ -56,6 +57,7 @@ CASES = [
     (screening.least_correlated, sc.LEAST_CORRELATED_SQL, ["rank"]),
     (screening.asset_screen, sc.ASSET_SCREEN_SQL, ["asset"]),
     (screening.universe_screen, sc.UNIVERSE_SCREEN_SQL, ["universe", "ticker"]),
+    (performance.signal_portfolio_backtest, perf.SIGNAL_PORTFOLIOS_SQL, ["model", "universe", "date"]),
     (models.knn_classify, knn.KNN_CLASSIFY_SQL, ["ticker", "date"]),
 ]
 
@@ -76,7 +78,7 @@ def test_matches_reference_sql(spark, sf001, query, sql, keys):
     assert compare_with_sql(query(spark, sf001), sql, sf001, keys) == []
 
 
-ODD = [CASES[i] for i in (0, 1, 2, 5, 7, 12, 19, 25)]
+ODD = [CASES[i] for i in (0, 1, 2, 5, 7, 12, 19, 25, 41)]
 
 
 @pytest.mark.parametrize("query,sql,keys", ODD, ids=[c[0].__name__ for c in ODD])
@@ -88,3 +90,11 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql, keys):
 def test_basket_windows_match_reference_sql(spark, query, sql, keys):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert compare_with_sql(query(spark, root), sql, root, keys) == []
+
+
+def test_equal_weight_portfolios_match_reference_sql(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = performance.allocation_backtest(spark, root)
+    assert {r.kind for r in held.select("kind").distinct().collect()} == {"equal_weight", "min_variance", "max_sharpe"}
+    equal = held.where("kind = 'equal_weight'")
+    assert compare_with_sql(equal, perf.EQUAL_WEIGHT_SQL, root, ["basket_id", "date"]) == []
