@@ -14,8 +14,11 @@ one, repeats included; columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +64,18 @@ def scan_words(text: bytes | None) -> tuple[int, list[tuple[int, int, str]], lis
     ``(first_word, last_word, label)``, and near matches add a similarity."""
     words = (text or b"").translate(_LOWER).split()
     line = b" " + b" ".join(words) + b" "
+    ends = array("q")  # where the words end, filled at the first match
+
+    def word_at(place: int) -> int:
+        if not ends:
+            ends.extend(accumulate((len(w) + 1 for w in words)))
+        return bisect_right(ends, place)
+
     exact = []
     for phrase, label in PHRASES.items():
         padded, at = b" %s " % phrase.encode(), -1
         while (at := line.find(padded, at + 1)) >= 0:
-            first = line.count(b" ", 0, at)
+            first = word_at(at)
             exact.append((first, first + phrase.count(" "), label))
     near = {}
     for piece, offset, k in _seeds():
@@ -75,7 +85,7 @@ def scan_words(text: bytes | None) -> tuple[int, list[tuple[int, int, str]], lis
             start = max(0, at - offset - edits - 1)
             m = _matchers()[k].search(line, start, at - offset + len(notice) + edits + 1)
             if m and set(telling.encode().split()) <= set(m[0].split()):
-                first = line.count(b" ", 0, m.start()) - 1
+                first = word_at(m.start() - 1)
                 near[first, label] = (first, first + m[0].strip().count(b" "), label, 1 - sum(m.fuzzy_counts) / len(notice))
     return len(words), sorted(exact), sorted(near.values())
 
