@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from marketlens.llm import vector_dedup
 from marketlens.llm.vector_dedup import near_duplicates
 from marketlens.llm.vector_search import embedding_neighbours, search_block
 from marketlens.sources.tables import table_file
@@ -69,5 +70,53 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.n_links <= want[r.vec_id][0] for r in got)
 
 
+def _at_cosine(start, cosine, rng):
+    """A unit vector at the given cosine to the unit vector ``start``."""
+    other = rng.normal(size=len(start))
+    other -= (other @ start) * start
+    return cosine * start + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
+
+
+def _results(spark, vectors):
+    rows = [(i, v.astype(np.float32).tolist(), 1) for i, v in enumerate(vectors)]
+    return {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+
+def _with_pairs(rows, pairs):
+    """Made-up vectors, the first of which have a partner just above the threshold,
+    and the results they must have."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(rows, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    want = {i: (int(i < pairs or i >= rows), i % rows, i < rows) for i in range(rows + pairs)}
+    return np.array([*vectors, *[_at_cosine(v, 0.952, rng) for v in vectors[:pairs]]]), want
+
+
+@pytest.mark.parametrize("noise", [0, 1e-4])
+def test_dense_groups_joined_by_weaker_links(spark, noise):
+    """Made-up vectors: pairs of groups of copies, with a cosine of 0.96 between the two."""
+    rng = np.random.default_rng(6)
+    vectors = []
+    for _ in range(20):
+        start = rng.normal(size=32)
+        start /= np.linalg.norm(start)
+        vectors += [start] * 20 + [_at_cosine(start, 0.96, rng)] * 20
+    vectors = np.array(vectors + list(rng.normal(size=(400, 32))))
+    vectors += noise * rng.normal(size=vectors.shape)
+    assert _results(spark, vectors) == _brute([(i, v.astype(np.float32)) for i, v in enumerate(vectors)])
+
+
+def test_few_pairs_among_many_vectors(spark):
+    vectors, want = _with_pairs(4000, 60)
+    assert _results(spark, vectors) == want
+
+
+def test_all_vectors_are_compared_if_the_passes_miss_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "start_tables", lambda rows, threshold: 1)
+    monkeypatch.setattr(vector_dedup, "MOST_PASSES", 1)
+    vectors, want = _with_pairs(2000, 1000)
+    assert _results(spark, vectors) == want
+
+
 def test_empty_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
