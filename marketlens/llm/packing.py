@@ -3,7 +3,9 @@
 A grouping genetic algorithm works on whole sequences ("bins") rather than on
 single placements. Crossover takes well-filled bins of one solution into another,
 removes the bins that now hold documents twice, and puts the displaced documents
-back by best fit. Documents are dealt into shards of bounded size. Several islands
+back by best fit. Documents are dealt into shards of bounded size, which hold more
+documents if these are short: each shard ends with a part-filled sequence, so it has to
+fill many. Several islands
 evolve each shard's solutions from different seeds, pass their elites on to the
 next island between epochs, and the best solution of each shard is taken. The
 number of shards grows with the corpus, the work per task does not.
@@ -32,6 +34,7 @@ from marketlens.sources.tables import table_file
 SEQUENCE = 2048
 END_TOKEN = 0
 SHARD_ROWS = 4096
+SHARD_SEQUENCES = 256  # least number that a shard fills, if there are several shards
 ISLANDS = 2
 EPOCHS = 2
 PARENTS = 3
@@ -160,7 +163,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     whole = pieces.where(F.col("length") >= size).select(
         *_FIELDS, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = pieces.where(F.col("length") < size)
-    shards = max(1, -(-rest.count() // SHARD_ROWS))
+    rows, tokens = rest.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    shards = max(1, min(-(-rows // SHARD_ROWS), tokens // (SHARD_SEQUENCES * size)))
 
     def start(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "ids_crc32"])

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from marketlens.llm.packing import pack_documents
+from marketlens.llm.packing import pack, pack_documents
 from marketlens.llm.tokens import token_ids
 from marketlens.sources.tables import table_file
 
@@ -74,3 +74,12 @@ def test_hard_sizes_reach_the_bound(spark):
     assert sorted(i for g in bins for i in g) == list(range(len(lengths)))
     assert all(sum(lengths[i] for i in g) <= 100 for g in bins)
     assert len(bins) <= 62
+
+
+def test_short_documents_fill_their_sequences(spark):
+    """Made-up pieces of 5 to 15 tokens."""
+    pieces = spark.range(60_000).selectExpr(
+        "id as doc_id", "0 as piece", "0L as start", "5 + pmod(xxhash64(id), 11) as length", "id as ids_crc32")
+    packed = pack(pieces)
+    used, tokens, rows = packed.selectExpr("count(distinct sequence_id)", "sum(length)", "count(*)").first()
+    assert rows == 60_000 and used <= -(-tokens // 2048) + 1
