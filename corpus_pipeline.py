@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.language_id import UNKNOWN, identify, learn_languages
+from marketlens.llm.language_id import BUCKETS, UNKNOWN, identify, learn_languages
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.secret_scan import mask_spans, secret_spans
 from marketlens.llm.shingle_join import similar_documents
@@ -29,8 +30,13 @@ def _rows(docs: DataFrame, **changed: Column) -> list[Column]:
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a text in a known language, and fill in a missing
-    ``lang`` with the language found."""
-    found = identify(docs, learn_languages(docs), whole_rows=True)
+    ``lang`` with the language found. If no document has a ``lang`` to learn from, only
+    texts without a letter are dropped, and ``lang`` stays as it is."""
+    names, weights = learn_languages(docs)
+    if not names:
+        any_language = ["any"], np.zeros((BUCKETS, 1), np.float32)
+        return identify(docs, any_language, whole_rows=True).where(F.col("lang_pred") != UNKNOWN).select(_rows(docs))
+    found = identify(docs, (names, weights), whole_rows=True)
     return found.where(F.col("lang_pred") != UNKNOWN).select(_rows(docs, lang=F.coalesce("row.lang", "lang_pred")))
 
 

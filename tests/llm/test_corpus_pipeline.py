@@ -37,3 +37,10 @@ def test_stages_on_few_rows(spark):
         assert stages[name](spark, docs, "").columns == docs.columns
         assert stages[name](spark, docs.limit(0), "").collect() == []
     assert stages["secret scans"](spark, docs, "").count() == len(rows)
+
+
+def test_documents_without_any_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "других слов", None)],
+                                 "doc_id long, text string, lang string")
+    got = corpus.known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in got) == [(1, None), (4, None)]
