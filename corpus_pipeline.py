@@ -41,9 +41,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies. Rows are told
+    apart by a key of their own, so missing and repeated ids lose no text."""
+    keyed = Workspace(spark, "distinct").save(docs.select(
+        F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("key"))
+    return keyed.join(kept, "key", "left_semi").select(_rows(docs))
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +60,12 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target shares."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+    """Repeat or leave out documents so that the sources reach their target shares.
+    A document without an id is drawn by its text."""
+    own = F.coalesce("doc_id", F.xxhash64("text", "source")).alias("doc_id")
+    copies = (mix_sources(docs.select(own, "text", "source")).groupBy("doc_id")
+              .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    repeated = docs.select(own, F.struct("*").alias("row")).join(copies, "doc_id")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(_rows(docs))
 
 

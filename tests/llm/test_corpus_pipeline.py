@@ -44,3 +44,12 @@ def test_documents_without_any_language_are_kept(spark):
                                  "doc_id long, text string, lang string")
     got = corpus.known_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in got) == [(1, None), (4, None)]
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [" ".join(f"{word}{k}" for k in range(30)) for word in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3])]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    kept = corpus.Workspace(spark, "test").save(corpus.distinct_documents(spark, docs, ""), "kept")
+    for got in (kept, corpus.mixed_sources(spark, kept, "")):
+        assert sorted(((r.doc_id, r.text) for r in got.collect()), key=lambda r: texts.index(r[1])) == rows[:4]
