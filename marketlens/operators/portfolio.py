@@ -265,7 +265,8 @@ def _frontier_schema(moments: DataFrame, keys: tuple[str, ...]) -> T.StructType:
 
 
 def efficient_frontier(moments: DataFrame, points: int = N_POINTS, keys: tuple[str, ...] = ("basket_id",)) -> DataFrame:
-    """Long-only minimum-risk weights for every target of every moments row.
+    """Long-only minimum-risk weights for every target of every moments row. A
+    target without a solution is an error.
 
     Each moments row is an independent problem, so the rows are solved where
     they are with ``mapInPandas``: no shuffle, and a task only ever holds the
@@ -284,6 +285,9 @@ def efficient_frontier(moments: DataFrame, points: int = N_POINTS, keys: tuple[s
                 grid = lo + np.arange(points) * (hi - lo) / (points - 1)
                 grid[-1] = hi
                 w, var = frontier_weights(mu, cov, grid)
+                if np.isnan(var).any():
+                    name = ", ".join(f"{k} {getattr(row, k)}" for k in keys)
+                    raise ValueError(f"no portfolio for {np.isnan(var).sum()} of {points} targets: {name}, as of {row.as_of}")
                 risk = np.sqrt(np.clip(var, 0.0, None))
                 frame = pd.DataFrame({
                     "point": np.arange(points, dtype=np.int32), "target": grid, "risk": risk,
@@ -297,7 +301,7 @@ def efficient_frontier(moments: DataFrame, points: int = N_POINTS, keys: tuple[s
                 yield pd.concat(out, ignore_index=True)
 
     src = moments.select(*keys, "as_of", "mu", "cov")
-    return src.mapInPandas(solve, schema).filter(F.col("risk").isNotNull())
+    return src.mapInPandas(solve, schema)
 
 
 def _group(keys: tuple[str, ...]) -> Window:

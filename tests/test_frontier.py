@@ -120,3 +120,10 @@ def test_degenerate_baskets(k):
     w, var = frontier_weights(mu, cov, np.full(5, 0.05))
     assert np.allclose(w.sum(axis=1), 1)
     assert np.allclose(var, 0.02 / k)
+
+
+def test_a_target_without_a_solution_is_an_error(spark):
+    moments = spark.createDataFrame([("b7", dt.date(2020, 1, 31), [0.01, 0.02], [[1e20, 0.0], [0.0, 1e20]])],
+                                    "basket_id string, as_of date, mu array<double>, cov array<array<double>>")
+    with pytest.raises(Exception, match="basket_id b7, as of 2020-01-31"):
+        pf.efficient_frontier(moments).collect()
