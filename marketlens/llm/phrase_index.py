@@ -71,31 +71,41 @@ def probes(words: DataFrame, postings: DataFrame, window: int = WINDOW) -> DataF
             .select("item", "start", F.col("rare")[0].alias("lead"), F.slice("rare", 2, RARE).alias("others")))
 
 
-def meeting_places(asked: DataFrame, postings: DataFrame, span: int = SPAN) -> DataFrame:
+def nearby_words(asked: DataFrame, postings: DataFrame, span: int = SPAN) -> DataFrame:
+    """For every place ``at`` of a window's rarest word, the other words to look for: their
+    ``spot`` in the item, their ``term`` and the ``cell`` of ``span`` places to search."""
+    places = postings.where("place > 0").select("key", "term", F.col("place").alias("at"))
+    leads = places.join(asked, F.col("lead.term") == F.col("term"))
+    others = leads.select("key", "item", "start", "at", (F.col("at") - F.col("lead.spot")).alias("shift"),
+                          F.size("others").alias("needed"), F.posexplode_outer("others").alias("rank", "other"))
+    cells = F.array(*(F.floor(F.col("at") / span) + i for i in (-1, 0, 1)))
+    return others.select("key", "item", "start", "at", "shift", "needed", "rank", "other.spot", "other.term", F.explode(cells).alias("cell"))
+
+
+def meeting_places(nearby: DataFrame, postings: DataFrame, span: int = SPAN) -> DataFrame:
     """Where the rarest words of a window meet within ``span`` words: ``key``, ``item``,
-    the ``shift`` from item to document, and whether they stand ``aligned`` as in the item."""
-    leads = asked.join(postings.where("place > 0").select("key", "term", F.col("place").alias("at")), F.col("lead.term") == F.col("term"))
-    leads = leads.select("key", "item", "start", "at", (F.col("at") - F.col("lead.spot")).alias("shift"), "others")
-    cell = lambda place: F.floor(place / span)
-    near = leads.select("key", "item", "start", "at", "shift", F.size("others").alias("needed"), F.explode_outer("others").alias("other"))
-    near = near.select("*", F.col("other.term").alias("term"), F.explode(F.array(*(cell(F.col("at")) + i for i in (-1, 0, 1)))).alias("cell"))
-    places = postings.where("place > 0").select("key", "term", "place", cell(F.col("place")).alias("cell"))
-    close = F.abs(F.col("place") - F.col("at")) <= span
-    in_line = F.col("place") == F.col("shift") + F.col("other.spot")
-    spots = lambda test: F.count_distinct(F.when(test, F.col("other.spot")))
-    met = near.where("needed > 0").join(places, ["key", "term", "cell"]).where(close).groupBy(
-        "key", "item", "start", "at", "shift", "needed").agg(spots(close).alias("close"), spots(in_line).alias("in_line"))
-    alone = leads.where(F.size("others") == 0).select("key", "item", "shift", F.lit(True).alias("aligned"))
+    ``shift``, and whether they stand ``aligned`` as in the item."""
+    places = postings.where("place > 0").select("key", "term", "place", F.floor(F.col("place") / span).alias("cell"))
+    in_line = F.col("place") == F.col("shift") + F.col("spot")
+    bit = F.call_function("shiftleft", F.lit(1), F.col("rank"))  # one for each of the other words
+    met = (nearby.where("needed > 0").join(places, ["key", "term", "cell"]).where(F.abs(F.col("place") - F.col("at")) <= span)
+           .groupBy("key", "item", "start", "at", "shift", "needed")
+           .agg(F.bit_count(F.bit_or(bit)).alias("close"), F.bit_count(F.bit_or(F.when(in_line, bit).otherwise(0))).alias("in_line")))
+    alone = nearby.where("needed = 0").select("key", "item", "shift", F.lit(True).alias("aligned"))
     return (met.where("close = needed").select("key", "item", "shift", (F.col("in_line") == F.col("needed")).alias("aligned"))
-            .union(alone))
+            .union(alone).distinct())
 
 
-def exact_passages(words: DataFrame, postings: DataFrame, met: DataFrame, window: int = WINDOW) -> DataFrame:
+def expected_words(words: DataFrame, met: DataFrame) -> DataFrame:
+    """The word that each place of a document needs for the document to go on like the item."""
+    lines = met.where("aligned").select("key", "item", "shift").distinct()
+    return lines.join(words, "item").select("key", "item", "shift", "n", (F.col("shift") + F.col("spot")).alias("place"), "term")
+
+
+def equal_stretches(expected: DataFrame, postings: DataFrame, window: int = WINDOW) -> DataFrame:
     """Stretches of documents that equal a stretch of an item covering a window:
     ``key``, ``item``, ``first`` and ``last`` place."""
-    lines = met.where("aligned").select("key", "item", "shift").distinct()
-    asked = lines.join(words, "item").select("key", "item", "shift", "n", (F.col("shift") + F.col("spot")).alias("place"), "term")
-    equal = postings.select("key", "place", "term").join(asked, ["key", "place", "term"])
+    equal = postings.select("key", "place", "term").join(expected, ["key", "place", "term"])
     line = ["key", "item", "shift", "n"]
     stretch = F.col("place") - F.row_number().over(Window.partitionBy(*line).orderBy("place"))
     return (equal.withColumn("stretch", stretch).groupBy(*line, "stretch")
@@ -111,10 +121,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, span:
     words = work.save(item_words(items), "items")
     postings = work.save(token_postings(docs, work.save(words.select("term").distinct(), "terms")), "postings")
     asked = work.save(probes(words, postings, window), "probes")
-    met = work.save(meeting_places(asked, postings, span), "met")
+    # Each table is written before it is joined to the postings, so that its true size decides how.
+    met = work.save(meeting_places(work.save(nearby_words(asked, postings, span), "nearby"), postings, span), "met")
+    expected = work.save(expected_words(words, met), "expected")
     ids = words.select("item", "item_id").distinct()
     passage = F.struct((F.col("first") - 1).cast("long").alias("first_word"), (F.col("last") - 1).cast("long").alias("last_word"), "item_id")
-    exact = (exact_passages(words, postings, met, window).join(ids, "item")
+    exact = (equal_stretches(expected, postings, window).join(ids, "item")
              .groupBy("key").agg(F.sort_array(F.collect_list(passage)).alias("passages")))
     near = met.select("key", "item").distinct().join(ids, "item").groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("near_items"))
     rows = postings.where("place = 0").select("key", "doc_id", "n_words")
