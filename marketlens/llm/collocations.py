@@ -7,8 +7,10 @@ the border turns out frequent, phrases containing it may have been missed; it jo
 proposals, and another pass counts what became countable, until nothing new appears. All
 counts are exact, whatever the sample held.
 
-The proposals reach the tasks as bits set at hashes of the phrases, in a table of fixed
-size. Two phrases sharing a bit only make a pass count more than it needs to.
+These passes handle phrases as 64-bit hashes, and the proposals reach the tasks as bits set
+at hashes, in a table of fixed size. Phrases that share a hash or a bit only make a pass
+count more than it needs to: a last pass spells out what seems frequent and counts the
+phrases themselves.
 
 Texts have A-Z lower-cased and are cut into pieces at ``.,;:!?`` and line ends; words are
 what spaces and tabs separate within a piece. Null texts are empty, and documents without a
@@ -18,6 +20,7 @@ than ``lang`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -38,6 +41,7 @@ SAMPLE = 0.1      # share of the documents that proposes phrases
 SAMPLE_LEAST = 2  # how often a phrase occurs in the sample to be proposed
 BITS = 1 << 27
 BLOCK_BYTES = 16 << 20
+HASHED_BYTES = 1 << 17
 CUT = b"\xff"     # stands between pieces; no UTF-8 text contains it
 _PIECES = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
@@ -46,8 +50,8 @@ def _next_hash(first: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(first * U(0x9E3779B97F4A7C15) + word)
 
 
-def _language_hash(langs: list[str]) -> np.ndarray:
-    return np.array([crc32(lang.encode()) for lang in langs], U)
+def _language_hash(lang: str) -> np.ndarray:
+    return np.array([crc32(lang.encode())], U)
 
 
 def _has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
@@ -58,116 +62,128 @@ def _has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> U(6)] >> (place & U(63)) & U(1)).astype(bool)
 
 
-def _countable(hashes: list[np.ndarray], words: np.ndarray, bits: np.ndarray | None) -> list[np.ndarray]:
-    """For each length from 2 words on, where phrases start that ``bits`` make countable."""
-    proposed, found = words & _has(bits, hashes[0]), []
-    for longer in hashes[1:]:
-        both = proposed[:-1] & proposed[1:]
-        found.append(both)
-        proposed = both & _has(bits, longer)
-    return found
-
-
-def _count_block(lang: str, texts: list[bytes], longest: int, bits: np.ndarray | None, counted: np.ndarray | None,
-                 first_pass: bool) -> Iterator[pa.RecordBatch]:
-    """Phrases of one language in a block of texts, with their length and number."""
-    words = CUT.join([b"", *texts, b""]).lower().translate(_PIECES).replace(CUT, b" \xff ").split()
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    codes, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-    cut = codes[0]
-    real = codes != cut
-
-    def batch(size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts)), phrases.cast(pa.string()), pa.array(counts)],
-            ["lang", "size", "phrase", "n"])
-
-    if first_pass:
-        counts = np.bincount(codes)
-        yield batch(0, pa.array([b""]), np.array([real.sum()]))
-        yield batch(1, names.filter(pa.array(np.arange(len(names)) != cut)), np.delete(counts, cut))
+def _plain(texts: list[bytes]) -> bytes:
+    """The texts in lower case, with a cut around each piece and white space between words."""
+    return CUT.join([b"", *texts, b""]).lower().translate(_PIECES).replace(CUT, b" \xff ")
+
 
-    word = word_hashes(b" ".join(names.to_pylist()))[codes]
-    hashes = [_next_hash(_language_hash([lang]), word)]
+def _phrase_hashes(lang: str, words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length, the hash of the phrase that starts at each word."""
+    hashes = [_next_hash(_language_hash(lang), words)]
     for size in range(2, longest + 1):
-        hashes.append(_next_hash(hashes[-1][:-1], word[size - 1:]))
-    now = _countable(hashes, real, bits)
-    before = [np.zeros(len(x), bool) for x in now] if first_pass else _countable(hashes, real, counted)
-    # Phrases are told apart by the numbers of their words, so equal hashes do no harm.
-    shorter, parts = codes, [np.arange(len(names))]
-    for size, (eligible, done) in enumerate(zip(now, before), 2):
-        at = np.flatnonzero(eligible)
-        numbers, keys = pd.factorize(shorter[at] * len(names) + codes[at + size - 1])
-        parts = [p[keys // len(names)] for p in parts] + [keys % len(names)]
-        new = ~done[at]
-        counts = np.bincount(numbers[new], minlength=len(keys))
-        some = np.flatnonzero(counts)
-        yield batch(size, pc.binary_join_element_wise(*(names.take(pa.array(p[some])) for p in parts), b" "), counts[some])
-        shorter = np.zeros(len(codes), np.int64)
-        shorter[at] = numbers
-
-
-def count_phrases(docs: DataFrame, longest: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None,
-                  first_pass: bool = True) -> DataFrame:
-    """Exact counts (``lang``, ``size``, ``phrase``, ``n``) of all phrases that ``bits`` make
-    countable. The first pass includes all single words, and the number of words as the
-    empty phrase; a later one leaves out what ``counted`` made countable before."""
-    sent = docs.sparkSession.sparkContext.broadcast((bits, counted))
+        hashes.append(_next_hash(hashes[-1][:-1], words[size - 1:]))
+    return hashes
+
+
+def _levels(hashes: list[np.ndarray], real: np.ndarray, bits: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length, where ``bits`` make phrases countable, and where they have them."""
+    countable, known = [], []
+    for here in hashes:
+        countable.append(known[-1][:-1] & known[-1][1:] if known else real)
+        known.append(countable[-1].copy())
+        known[-1][countable[-1]] = _has(bits, here[countable[-1]])
+    return countable, known
 
+
+def _by_language(docs: DataFrame, block_bytes: int, run, schema: str) -> DataFrame:
+    """Apply ``run(lang, texts)`` to blocks of texts of one language."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        held, size = {}, {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
                 held.setdefault(lang, []).append(text)
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    for name, texts in held.items():
-                        yield from _count_block(name, texts, longest, *sent.value, first_pass)
-                    held, size = {}, 0
-        for name, texts in held.items():
-            yield from _count_block(name, texts, longest, *sent.value, first_pass)
-
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return (texts.mapInArrow(scan, "lang string, size int, phrase string, n long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
+                size[lang] = size.get(lang, 0) + len(text)
+                if size[lang] >= block_bytes:
+                    yield from run(lang, held.pop(lang))
+                    del size[lang]
+        for lang, texts in held.items():
+            yield from run(lang, texts)
 
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(scan, schema)
 
-def phrase_bits(phrases: DataFrame) -> np.ndarray:
-    """The bits of ``phrases`` (``lang``, ``size``, ``phrase``)."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = batch.column("size").to_numpy()
-            word = word_hashes(" ".join(batch.column("phrase").to_pylist()).encode())
-            first, state = np.cumsum(size) - size, _language_hash(batch.column("lang").to_pylist())
-            for i in range(size.max(initial=0)):
-                longer = size > i
-                state[longer] = _next_hash(state[longer], word[first[longer] + i])
-            slot, bit = state % U(BITS) >> U(6), U(1) << (state & U(63))
-            yield pa.RecordBatch.from_arrays([pa.array(slot.view(np.int64)), pa.array(bit.view(np.int64))], ["slot", "mask"])
-
-    rows = (phrases.select("lang", "size", "phrase").mapInArrow(scan, "slot long, mask long")
-            .groupBy("slot").agg(F.bit_or("mask").alias("mask")))
-    table, bits = rows.toArrow(), np.zeros(BITS // 64, U)  # at most one row per 64 bits
+
+def count_hashes(docs: DataFrame, longest: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None,
+                 first_pass: bool = True) -> DataFrame:
+    """Counts (``hash``, ``size``, ``n``) of the phrases that ``bits`` make countable. A later
+    pass leaves out what ``counted`` made countable before."""
+    sent = docs.sparkSession.sparkContext.broadcast((bits, counted))
+
+    def run(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        # Most of the work is done on stretches that fit a processor's cache.
+        ends = np.cumsum([len(t) for t in texts]) // HASHED_BYTES
+        chosen = [[] for _ in range(longest)]
+        for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+            words = word_hashes(_plain([texts[i] for i in group]))
+            real, hashes = words != words[0], _phrase_hashes(lang, words, longest)
+            new = _levels(hashes, real, sent.value[0])[0]
+            if not first_pass:
+                new = [now & ~before for now, before in zip(new, _levels(hashes, real, sent.value[1])[0])]
+            for found, here, countable in zip(chosen, hashes, new):
+                found.append(here[countable])
+        for size, found in enumerate(chosen, 1):
+            numbers, names = pd.factorize(np.concatenate(found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.view(np.int64)), pa.repeat(pa.scalar(size, pa.int32()), len(names)),
+                 pa.array(np.bincount(numbers, minlength=len(names)))], ["hash", "size", "n"])
+
+    return (_by_language(docs, BLOCK_BYTES, run, "hash long, size int, n long")
+            .groupBy("hash", "size").agg(F.sum("n").alias("n")))
+
+
+def hash_bits(hashes: DataFrame) -> np.ndarray:
+    """The bits of a table of hashes."""
+    place = F.col("hash").bitwiseAND(BITS - 1)
+    table = (hashes.select(F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("mask"))
+             .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())  # at most one row per 64 bits
+    bits = np.zeros(BITS // 64, U)
     bits[table["slot"].to_numpy()] = table["mask"].to_numpy().view(U)
     return bits
 
 
+def count_phrases(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
+    """Exact counts (``lang``, ``size``, ``phrase``, ``n``) of the phrases that have a bit,
+    with the number of words of each language as the empty phrase."""
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        coded = pa.array(_plain(texts).split(), pa.binary()).dictionary_encode()
+        codes, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        real, words = codes != codes[0], word_hashes(b" ".join(names.to_pylist()))[codes]
+        known = _levels(_phrase_hashes(lang, words, longest), real, sent.value)[1]
+
+        def batch(size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(size, pa.int32()), len(counts)),
+                 phrases.cast(pa.string()), pa.array(counts)], ["lang", "size", "phrase", "n"])
+
+        yield batch(0, pa.array([b""]), np.array([real.sum()]))
+        # Phrases are told apart by the number of their head and that of their last word.
+        head, parts = np.zeros(len(codes), np.int64), []
+        for size, has in enumerate(known, 1):
+            at = np.flatnonzero(has)
+            numbers, keys = pd.factorize(head[at] * len(names) + codes[at + size - 1])
+            parts = [p[keys // len(names)] for p in parts] + [keys % len(names)]
+            yield batch(size, pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in parts), b" "), np.bincount(numbers, minlength=len(keys)))
+            head[at] = numbers
+
+    return (_by_language(docs, BLOCK_BYTES, run, "lang string, size int, phrase string, n long")
+            .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
+
+
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT, longest: int = LONGEST) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times or more in their
     language, with exact counts, and per language the empty phrase with the number of words."""
     work = Workspace(docs.sparkSession, "phrases")
-    sample = count_phrases(docs.where(F.rand(7) < SAMPLE), longest - 1).where((F.col("size") > 0) & (F.col("n") >= SAMPLE_LEAST))
-    bits = phrase_bits(work.save(sample, "sample"))
-    kept = (F.col("n") >= least) | (F.col("size") == 0)
-    found = work.save(count_phrases(docs, longest, bits).where(kept), "pass-1")
-    new, number = found, 1
-    while True:
-        missed = phrase_bits(new.where(F.col("size").between(1, longest - 1))) & ~bits
+    bits = hash_bits(count_hashes(docs.where(F.rand(7) < SAMPLE), longest - 1).where(F.col("n") >= SAMPLE_LEAST))
+    found, counted, first_pass = np.zeros(BITS // 64, U), None, True
+    for number in itertools.count(1):
+        new = work.save(count_hashes(docs, longest, bits, counted, first_pass).where(F.col("n") >= least), f"pass-{number}")
+        found |= hash_bits(new)
+        missed = hash_bits(new.where(F.col("size") < longest)) & ~bits
         if not missed.any():
-            return found
-        number += 1
-        new = work.save(count_phrases(docs, longest, bits | missed, bits, first_pass=False).where(kept), f"pass-{number}")
-        found, bits = found.union(new), bits | missed
+            break
+        bits, counted, first_pass = bits | missed, bits, False
+    return work.save(count_phrases(docs, longest, found).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = FREQUENT, longest: int = LONGEST, top: int = 2000) -> DataFrame:
