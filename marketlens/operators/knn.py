@@ -56,6 +56,22 @@ def vote(dist: np.ndarray, labels: np.ndarray, k: int, weights: str) -> np.ndarr
     return (ones > zeros).astype(np.int32)
 
 
+def class_share(train: np.ndarray, labels: np.ndarray, test: np.ndarray, metric: str, k: int, weights: str) -> np.ndarray:
+    """Share of the votes for class 1 per test row, in blocks of bounded size."""
+    shares, step, k = [np.empty(0)], max(1, (1 << 22) // max(len(train), 1)), min(k, len(train))
+    for start in range(0, len(test), step):
+        dist = distances(train, test[start:start + step], metric)
+        near = np.sort(np.argpartition(dist, k - 1, axis=1)[:, :k], axis=1)
+        d, ones = np.take_along_axis(dist, near, axis=1), labels[near] == 1
+        if weights == "distance":
+            exact = (d == 0).any(axis=1, keepdims=True)
+            votes = np.where(exact, d == 0, 1 / np.where(d == 0, 1, d))
+        else:
+            votes = np.ones_like(d)
+        shares.append((votes * ones).sum(axis=1) / votes.sum(axis=1))
+    return np.concatenate(shares)
+
+
 CLASSIFY_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("date", T.DateType()),

@@ -108,8 +108,8 @@ def latest_export_path(spark: SparkSession) -> str | None:
 # End-to-end backtest
 
 
-def run_backtest(decisions: DataFrame, labelled: DataFrame, out: str) -> DataFrame:
-    """Backtest resolved decisions against labelled rows and write every
+def run_backtest(decisions: DataFrame, test: DataFrame, out: str) -> DataFrame:
+    """Backtest resolved decisions against labelled test rows and write every
     report under ``out`` (a new folder): strategy returns, strategy and
     benchmark curves, Sharpe ratios, top models, monthly decisions and the
     six-monthly CSV export. Returns the leaderboard (per model and ticker).
@@ -118,7 +118,6 @@ def run_backtest(decisions: DataFrame, labelled: DataFrame, out: str) -> DataFra
     from stored rows instead of recomputing the join.
     """
     spark = decisions.sparkSession
-    test = bt.test_rows(labelled)
     test_path = os.path.join(out, "labelled_test")
     test.write.parquet(test_path)
     test = spark.read.parquet(test_path)
@@ -141,4 +140,4 @@ def timing_backtest_from_signals(spark: SparkSession, root: str) -> DataFrame:
     """Backtest the stored decisions of every model and asset."""
     decisions = store.write_and_read(_decisions(spark, root), "signals_latest")
     labelled = store.write_and_read(labelled_frame(spark, root), "labelled_features", sort_by=["ticker", "date"])
-    return run_backtest(decisions, labelled, run_folder(spark, "backtest"))
+    return run_backtest(decisions, bt.test_rows(labelled), run_folder(spark, "backtest"))
