@@ -3,8 +3,9 @@
 Frequent phrases are found with Toivonen's algorithm. A random sample proposes phrases. A
 pass over all documents then counts these and their negative border: every phrase whose
 two shorter parts (all but the last word, all but the first) were proposed. If a phrase of
-the border turns out frequent, phrases containing it may have been missed; it joins the
-proposals, and another pass counts what became countable, until nothing new appears. All
+the border turns out frequent, longer phrases containing it may have been missed. It joins
+the proposals, and an expansion pass counts every phrase that this makes possible,
+extensions of phrases counted in the same pass included, which closes the search. All
 counts are exact, whatever the sample held.
 
 These passes handle phrases as 64-bit hashes, and the proposals reach the tasks as bits set
@@ -20,7 +21,6 @@ than ``lang`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -37,8 +37,8 @@ from marketlens.sources.tables import table_file
 
 LONGEST = 4
 FREQUENT = 30
-SAMPLE = 0.1      # share of the documents that proposes phrases
-SAMPLE_LEAST = 2  # how often a phrase occurs in the sample to be proposed
+SAMPLE = 0.2      # share of the documents that proposes phrases
+SAMPLE_LEAST = 4  # how often a phrase occurs in the sample to be proposed
 BITS = 1 << 27
 BLOCK_BYTES = 16 << 20
 HASHED_BYTES = 1 << 17
@@ -75,14 +75,15 @@ def _phrase_hashes(lang: str, words: np.ndarray, longest: int) -> list[np.ndarra
     return hashes
 
 
-def _levels(hashes: list[np.ndarray], real: np.ndarray, bits: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each length, where ``bits`` make phrases countable, and where they have them."""
-    countable, known = [], []
-    for here in hashes:
-        countable.append(known[-1][:-1] & known[-1][1:] if known else real)
-        known.append(countable[-1].copy())
-        known[-1][countable[-1]] = _has(bits, here[countable[-1]])
-    return countable, known
+def _countable(hashes: list[np.ndarray], real: np.ndarray, bits: np.ndarray | None, counted: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """For each length, where phrases start whose two parts are proposed. A part that was
+    not ``counted`` before may turn out frequent, so it passes as well."""
+    found = [real]
+    for here, done in zip(hashes, counted or [None] * len(hashes)):
+        proposed, at = found[-1].copy(), found[-1] if done is None else found[-1] & done
+        proposed[at] = _has(bits, here[at])
+        found.append(proposed[:-1] & proposed[1:])
+    return found[:-1]
 
 
 def _by_language(docs: DataFrame, block_bytes: int, run, schema: str) -> DataFrame:
@@ -102,22 +103,22 @@ def _by_language(docs: DataFrame, block_bytes: int, run, schema: str) -> DataFra
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(scan, schema)
 
 
-def count_hashes(docs: DataFrame, longest: int, bits: np.ndarray | None = None, counted: np.ndarray | None = None,
-                 first_pass: bool = True) -> DataFrame:
-    """Counts (``hash``, ``size``, ``n``) of the phrases that ``bits`` make countable. A later
-    pass leaves out what ``counted`` made countable before."""
-    sent = docs.sparkSession.sparkContext.broadcast((bits, counted))
+def count_hashes(docs: DataFrame, longest: int, bits: np.ndarray | None = None, missed: np.ndarray | None = None) -> DataFrame:
+    """Counts (``hash``, ``size``, ``n``) of the phrases that ``bits`` make countable, or of
+    those that only become so with the bits ``missed``."""
+    sent = docs.sparkSession.sparkContext.broadcast((bits, None if missed is None else bits | missed))
 
     def run(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         # Most of the work is done on stretches that fit a processor's cache.
+        bits, wider = sent.value
         ends = np.cumsum([len(t) for t in texts]) // HASHED_BYTES
         chosen = [[] for _ in range(longest)]
         for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
             words = word_hashes(_plain([texts[i] for i in group]))
             real, hashes = words != words[0], _phrase_hashes(lang, words, longest)
-            new = _levels(hashes, real, sent.value[0])[0]
-            if not first_pass:
-                new = [now & ~before for now, before in zip(new, _levels(hashes, real, sent.value[1])[0])]
+            new = _countable(hashes, real, bits)
+            if wider is not None:
+                new = [now & ~before for now, before in zip(_countable(hashes, real, wider, new), new)]
             for found, here, countable in zip(chosen, hashes, new):
                 found.append(here[countable])
         for size, found in enumerate(chosen, 1):
@@ -149,7 +150,8 @@ def count_phrases(docs: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
         coded = pa.array(_plain(texts).split(), pa.binary()).dictionary_encode()
         codes, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         real, words = codes != codes[0], word_hashes(b" ".join(names.to_pylist()))[codes]
-        known = _levels(_phrase_hashes(lang, words, longest), real, sent.value)[1]
+        hashes = _phrase_hashes(lang, words, longest)
+        known = [at & _has(sent.value, here) for at, here in zip(_countable(hashes, real, sent.value), hashes)]
 
         def batch(size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -175,14 +177,10 @@ def frequent_phrases(docs: DataFrame, least: int = FREQUENT, longest: int = LONG
     language, with exact counts, and per language the empty phrase with the number of words."""
     work = Workspace(docs.sparkSession, "phrases")
     bits = hash_bits(count_hashes(docs.where(F.rand(7) < SAMPLE), longest - 1).where(F.col("n") >= SAMPLE_LEAST))
-    found, counted, first_pass = np.zeros(BITS // 64, U), None, True
-    for number in itertools.count(1):
-        new = work.save(count_hashes(docs, longest, bits, counted, first_pass).where(F.col("n") >= least), f"pass-{number}")
-        found |= hash_bits(new)
-        missed = hash_bits(new.where(F.col("size") < longest)) & ~bits
-        if not missed.any():
-            break
-        bits, counted, first_pass = bits | missed, bits, False
+    counted = work.save(count_hashes(docs, longest, bits).where(F.col("n") >= least), "counted")
+    found, missed = hash_bits(counted), hash_bits(counted.where(F.col("size") < longest)) & ~bits
+    if missed.any():
+        found |= hash_bits(count_hashes(docs, longest, bits, missed).where(F.col("n") >= least))
     return work.save(count_phrases(docs, longest, found).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
