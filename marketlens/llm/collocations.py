@@ -40,7 +40,7 @@ FREQUENT = 30
 SAMPLE = 0.2      # share of the documents that proposes phrases
 SAMPLE_LEAST = 4  # how often a phrase occurs in the sample to be proposed
 BITS = 1 << 27
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 HASHED_BYTES = 1 << 17
 CUT = b"\xff"     # stands between pieces; no UTF-8 text contains it
 _PIECES = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
