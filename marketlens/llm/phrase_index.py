@@ -2,10 +2,10 @@
 
 The index stores where each document uses each word that occurs in a test item; no other
 word can be asked for. Every run of ``window`` consecutive item words is then looked up
-from its rarest word: the places of the next rarest words, moved by their distance in the
+from its rarest word: the places of the next rarest word, moved by their distance in the
 item, must meet those of the rarest. What is left is compared word by word along the
 whole item, so a match is always exact. The same lookup gives proximity matches: documents
-that use the rarest words of a window within ``span`` words of each other, in any order.
+that use the two rarest words of a window within ``span`` words of each other, in any order.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Null and
 empty texts have no words; an item of fewer than ``window`` words is one window, and one
@@ -25,7 +25,7 @@ from marketlens.sources.tables import table_file
 
 WINDOW = 10
 SPAN = 20
-RARE = 3  # words of a window that are looked up first
+RARE = 2  # words of a window that are looked up first
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -82,10 +82,12 @@ def nearby_words(asked: DataFrame, postings: DataFrame, span: int = SPAN) -> Dat
     return others.select("key", "item", "start", "at", "shift", "needed", "rank", "other.spot", "other.term", F.explode(cells).alias("cell"))
 
 
-def meeting_places(nearby: DataFrame, postings: DataFrame, span: int = SPAN) -> DataFrame:
+def meeting_places(nearby: DataFrame, terms: DataFrame, postings: DataFrame, span: int = SPAN) -> DataFrame:
     """Where the rarest words of a window meet within ``span`` words: ``key``, ``item``,
     ``shift``, and whether they stand ``aligned`` as in the item."""
-    places = postings.where("place > 0").select("key", "term", "place", F.floor(F.col("place") / span).alias("cell"))
+    # Few postings are of a word that is looked for here, so few are moved.
+    postings = postings.where("place > 0").join(terms, "term", "left_semi")
+    places = postings.select("key", "term", "place", F.floor(F.col("place") / span).alias("cell"))
     in_line = F.col("place") == F.col("shift") + F.col("spot")
     bit = F.call_function("shiftleft", F.lit(1), F.col("rank"))  # one for each of the other words
     met = (nearby.where("needed > 0").join(places, ["key", "term", "cell"]).where(F.abs(F.col("place") - F.col("at")) <= span)
@@ -102,10 +104,10 @@ def expected_words(words: DataFrame, met: DataFrame) -> DataFrame:
     return lines.join(words, "item").select("key", "item", "shift", "n", (F.col("shift") + F.col("spot")).alias("place"), "term")
 
 
-def equal_stretches(expected: DataFrame, postings: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Stretches of documents that equal a stretch of an item covering a window:
+def equal_stretches(expected: DataFrame, keys: DataFrame, postings: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Stretches of the documents ``keys`` that equal a stretch of an item covering a window:
     ``key``, ``item``, ``first`` and ``last`` place."""
-    equal = postings.select("key", "place", "term").join(expected, ["key", "place", "term"])
+    equal = postings.select("key", "place", "term").join(keys, "key", "left_semi").join(expected, ["key", "place", "term"])
     line = ["key", "item", "shift", "n"]
     stretch = F.col("place") - F.row_number().over(Window.partitionBy(*line).orderBy("place"))
     return (equal.withColumn("stretch", stretch).groupBy(*line, "stretch")
@@ -121,12 +123,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, span:
     words = work.save(item_words(items), "items")
     postings = work.save(token_postings(docs, work.save(words.select("term").distinct(), "terms")), "postings")
     asked = work.save(probes(words, postings, window), "probes")
+    others = work.save(asked.select(F.explode("others.term").alias("term")).distinct(), "others")
     # Each table is written before it is joined to the postings, so that its true size decides how.
-    met = work.save(meeting_places(work.save(nearby_words(asked, postings, span), "nearby"), postings, span), "met")
+    met = work.save(meeting_places(work.save(nearby_words(asked, postings, span), "nearby"), others, postings, span), "met")
+    keys = work.save(met.where("aligned").select("key").distinct(), "keys")
     expected = work.save(expected_words(words, met), "expected")
     ids = words.select("item", "item_id").distinct()
     passage = F.struct((F.col("first") - 1).cast("long").alias("first_word"), (F.col("last") - 1).cast("long").alias("last_word"), "item_id")
-    exact = (equal_stretches(expected, postings, window).join(ids, "item")
+    exact = (equal_stretches(expected, keys, postings, window).join(ids, "item")
              .groupBy("key").agg(F.sort_array(F.collect_list(passage)).alias("passages")))
     near = met.select("key", "item").distinct().join(ids, "item").groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("near_items"))
     rows = postings.where("place = 0").select("key", "doc_id", "n_words")
