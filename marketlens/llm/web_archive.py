@@ -36,6 +36,7 @@ from marketlens.sources.tables import table_file
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+MOST_TASKS = 10_000
 ARCHIVE_BYTES = 64 << 20  # payload bytes after which a task starts its next archive
 
 
@@ -129,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     long_enough = F.octet_length(payload) >= least_bytes
     refers = F.when(long_enough & (F.col("first") != F.col("page_id")), F.col("first"))
-    rows = marked.join(firsts, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
+    rows = marked.join(firsts, "digest", "left").select("page_id", "url", "html", refers.cast("string").alias("refers_to"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -151,7 +152,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                     out = store.open_output_stream(f"{root}/{path}")
                     writer = ArchiveWriter(out)
                 body = (html or "").encode()
-                writer.add(warc_record(int(page), url, body, None if pd.isna(first) else int(first)), int(page))
+                writer.add(warc_record(int(page), url, body, int(first) if first else None), int(page))
                 size += len(body)
                 if size >= ARCHIVE_BYTES:
                     finish()
@@ -203,8 +204,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                         rows.append((number("WARC-Record-ID"), record["WARC-Target-URI"], int(record["http"]["Content-Length"]),
                                      digest, record["WARC-Type"], None if response else number("WARC-Refers-To"),
                                      record["payload"].decode() if response and payloads else None))
-                out = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
-                yield out.astype({"refers_to": "Int64"})
+                out = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"], dtype=object)
+                yield out.astype({"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     return index.mapInPandas(run, "page_id long, url string, payload_bytes long, payload_digest string, "
                                   "record_type string, refers_to long, html string")
@@ -214,4 +215,5 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read the archives back record by record."""
     work = Workspace(spark, "web-archive")
     written = work.save(write_archives(spark.read.parquet(table_file(folder, "pages")), work.uri("archives")), "written")
-    return read_records(archive_index(written.repartition("path")), payloads=False).drop("url", "html")
+    tasks = min(max(written.count(), 1), MOST_TASKS)  # stated, since adaptive execution merges short lists of paths
+    return read_records(archive_index(written.repartition(tasks)), payloads=False).drop("url", "html")

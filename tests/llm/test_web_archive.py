@@ -42,6 +42,14 @@ def test_round_trip(spark, scratch):
     assert archive_index(spark.createDataFrame(written).limit(0)).collect() == []
 
 
+def test_large_ids_stay_exact(spark, scratch):
+    rows = [(2 ** 60 + i, html) for i, html in ((1, "same"), (3, "same"), (5, "other"), (7, "same"))]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string").coalesce(1)
+    written = write_archives(pages, f"file://{scratch}/large").toPandas()
+    back = read_records(archive_index(spark.createDataFrame(written))).collect()
+    assert sorted([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in back], key=str) == _want(rows)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_directory(monkeypatch, wide):
     if wide:  # forces ZIP64 fields and end records
