@@ -168,7 +168,13 @@ def _chunks(moments: DataFrame, n: int, chunk: int, keys: tuple[str, ...]) -> Da
     n_chunks = -(-n // chunk)
     rows = moments.select(*keys, "as_of", "mu", "cov",
                           F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk"))
-    return rows.repartition(*keys, "as_of", "chunk")
+    return _spread(rows, keys)
+
+
+def _spread(chunks: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Deal out chunks by key. They are tiny until their candidates are drawn, so the number
+    of partitions is stated; adaptive execution would merge them into one task."""
+    return chunks.repartition(4 * chunks.sparkSession.sparkContext.defaultParallelism, *keys, "as_of", "chunk")
 
 
 def _candidate_schema(moments: DataFrame, keys: tuple[str, ...]) -> T.StructType:
@@ -440,7 +446,7 @@ def sampled_frontier(moments: DataFrame, n: int = N_CANDIDATES, seed: int = SEED
 
     chunks = moments.select(*keys, "as_of", "mu", "cov",
                             F.explode(F.sequence(F.lit(0), F.lit(n_chunks))).alias("chunk"))
-    partial = chunks.repartition(*keys, "as_of", "chunk").mapInPandas(reduce_chunks, schema)
+    partial = _spread(chunks, keys).mapInPandas(reduce_chunks, schema)
     return partial.groupBy(*keys, "as_of", "point").agg(
         F.first("target").alias("target"), F.sum("n").alias("n_candidates"), F.min("risk").alias("best_risk"))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketlens.functions.frontier import frontier_weights
 from marketlens.operators import portfolio as pf
@@ -122,8 +123,59 @@ def test_degenerate_baskets(k):
     assert np.allclose(var, 0.02 / k)
 
 
-def test_a_target_without_a_solution_is_an_error(spark):
-    moments = spark.createDataFrame([("b7", dt.date(2020, 1, 31), [0.01, 0.02], [[1e20, 0.0], [0.0, 1e20]])],
-                                    "basket_id string, as_of date, mu array<double>, cov array<array<double>>")
+def by_supports(mu, cov, targets):
+    """Least variance per target by trying every set of held assets."""
+    best = np.full(len(targets), np.inf)
+    for held in (list(c) for size in range(1, len(mu) + 1) for c in itertools.combinations(range(len(mu)), size)):
+        n = len(held)
+        kkt = np.zeros((n + 2, n + 2))
+        kkt[:n, :n], kkt[:n, n], kkt[:n, n + 1] = 2 * cov[np.ix_(held, held)], 1, mu[held]
+        kkt[n:, :n] = kkt[:n, n:].T
+        right = np.zeros((n + 2, len(targets)))
+        right[n], right[n + 1] = 1, targets
+        w = (np.linalg.pinv(kkt, rcond=1e-13) @ right)[:n].T
+        ok = (w >= -1e-9).all(1) & (np.abs(w.sum(1) - 1) < 1e-9) & (np.abs(w @ mu[held] - targets) < 1e-9)
+        variance = np.einsum("ti,ij,tj->t", w, cov[np.ix_(held, held)], w)
+        best = np.where(ok, np.minimum(best, variance), best)
+    return best
+
+
+@pytest.mark.parametrize("k,months,ties", [(1, 40, 0), (3, 40, 2), (5, 40, 0), (5, 3, 0), (6, 40, 6), (8, 12, 3), (10, 40, 0)])
+def test_equals_the_best_of_all_supports(k, months, ties):
+    rng = np.random.default_rng(k + months)
+    returns = rng.normal(size=(months, k)) * 0.05 + rng.normal(size=(months, 1)) * 0.03
+    mu, cov = 12 * returns.mean(0), 12 * np.atleast_2d(np.cov(returns, rowvar=False))
+    mu[:ties] = mu[:1]
+    targets = np.linspace(mu.min(), mu.max(), 25)
+    _, var = frontier_weights(mu, cov, targets)
+    assert np.allclose(var, by_supports(mu, cov, targets), rtol=1e-8, atol=1e-9 * np.trace(cov))
+
+
+def test_fifty_members_meet_the_optimality_conditions():
+    """At the optimum, marginal variance less a line in the mean is zero for held assets
+    and not negative for the others."""
+    rng = np.random.default_rng(4)
+    returns = rng.normal(size=(120, 50)) * 0.05
+    mu, cov = 12 * returns.mean(0), 12 * np.cov(returns, rowvar=False)
+    weights, _ = frontier_weights(mu, cov, np.linspace(mu.min(), mu.max(), 42)[1:-1])
+    for w in weights:
+        held = w > 1e-9
+        line = np.column_stack([np.ones(50), mu])
+        price = np.linalg.lstsq(line[held], (cov @ w)[held], rcond=None)[0]
+        rest = cov @ w - line @ price
+        assert np.abs(rest[held]).max() < 1e-8 and rest.min() > -1e-8
+
+
+def test_moments_without_a_solution_are_an_error(spark):
+    schema = "basket_id string, as_of date, mu array<double>, cov array<array<double>>"
+    row = lambda mean, variance: ("b7", dt.date(2020, 1, 31), [0.01, mean], [[variance, 0.0], [0.0, variance]])
+    assert pf.efficient_frontier(spark.createDataFrame([row(0.02, 1e20)], schema)).count() == 100
     with pytest.raises(Exception, match="basket_id b7, as of 2020-01-31"):
-        pf.efficient_frontier(moments).collect()
+        pf.efficient_frontier(spark.createDataFrame([row(float("nan"), 1.0)], schema)).collect()
+
+
+def test_candidates_of_one_basket_are_drawn_in_many_tasks(spark):
+    moments = spark.createDataFrame([(1, dt.date(2020, 1, 31), [0.01, 0.02], [[0.1, 0.0], [0.0, 0.1]])],
+                                    "basket_id long, as_of date, mu array<double>, cov array<array<double>>")
+    tasks = pf.candidate_portfolios(moments, n=100_000).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 4
