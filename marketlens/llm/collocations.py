@@ -40,7 +40,7 @@ FREQUENT = 30
 SAMPLE = 0.2      # share of the documents that proposes phrases
 SAMPLE_LEAST = 4  # how often a phrase occurs in the sample to be proposed
 BITS = 1 << 27
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 HASHED_BYTES = 1 << 17
 CUT = b"\xff"     # stands between pieces; no UTF-8 text contains it
 _PIECES = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
@@ -91,7 +91,8 @@ def _by_language(docs: DataFrame, block_bytes: int, run, schema: str) -> DataFra
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, {}
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                text = text.as_buffer().to_pybytes()  # one text at a time, as a batch may be large
                 held.setdefault(lang, []).append(text)
                 size[lang] = size.get(lang, 0) + len(text)
                 if size[lang] >= block_bytes:
