@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.llm.grammar import Grammar
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 RUN = "struct<start:long,length:long,period:long>"
 
 
