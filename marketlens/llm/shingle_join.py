@@ -13,12 +13,13 @@ blocks that can hold a linked pair:
    passage, so unrelated documents stay apart.
 3. Each set also has a sketch, the number of its shingles in each of about a quarter
    as many buckets. Sketches differ by no more than their sets do, so pairs whose
-   sketches differ by more than ``d`` are ruled out. That splits the candidate groups
-   into small ones before any whole set is moved.
+   sketches differ by more than ``d`` are ruled out, most of them by coarser sketches
+   already. That splits the candidate groups into small ones before any whole set is
+   moved. Pairs that other pairs have connected need no comparison here.
 4. Within each group the incidence rows are multiplied block by block. Overlap
    counts accumulate over column slices, and pairs that can no longer reach the
    overlap that their sizes ask for are discarded. Sets whose sizes alone rule out a
-   link are kept out of each other's blocks.
+   link are kept out of each other's blocks. Blocks are bounded in rows and in bytes.
 5. Links found are reduced to a spanning forest inside each block, and the
    connected components of what remains are the result.
 
@@ -46,6 +47,9 @@ from marketlens.llm.workspace import Workspace
 from marketlens.sources.tables import table_file
 
 BLOCK_ROWS = 1024
+BLOCK_BYTES = 8 << 20
+BATCH_TEXTS = 64
+SKETCH_CELLS = 1 << 21
 COLUMN_SLICE = 4096
 ROUNDS = 4
 MAX_SIZE = 1 << 31
@@ -100,14 +104,21 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
-    return batch.column(column).cast(pa.large_binary()).to_pylist()
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The texts of a batch one at a time, as all together may be large."""
+    return (text.as_py() for text in batch.column("text").cast(pa.large_binary()))
+
+
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(start, BATCH_TEXTS)
 
 
 def shingle_sizes(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, set size ``n_shingles``, a 128-bit fingerprint and a sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_batches(batches):
             sets = [shingle_set(t, words) for t in _texts(batch)]
             marks = np.array([_fingerprint(s) for s in sets], U).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -127,7 +138,7 @@ def _segment_rows(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies within a task are dealt once
-        for batch in batches:
+        for batch in _small_batches(batches):
             keys, marks = [], []
             for text in _texts(batch):
                 shingles = shingle_set(text, words)
@@ -248,17 +259,62 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataF
     return links[links["a"] != links["b"]].drop_duplicates()
 
 
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the components of ``a[i]`` and ``b[i]``. ``label`` holds each node's
+    smallest companion, before and after."""
+    while (label[a] != label[b]).any():
+        onto = np.arange(len(label))
+        np.minimum.at(onto, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (onto[onto] != onto).any():
+            onto = onto[onto]
+        label = onto[label]
+    return label
+
+
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches with fewer buckets. They differ by no more than the ones given."""
+    summed = sketches.reshape(len(sketches), -1, width).sum(1, dtype=np.int32)
+    return np.minimum(summed, 1 << 14).astype(np.int16)
+
+
+def sketch_components(left: np.ndarray, right: np.ndarray | None, room: np.ndarray) -> np.ndarray:
+    """Components over the pairs of a row of ``left`` and one of ``right`` that differ by
+    at most ``room``; without ``right``, over the pairs within ``left``. The result has a
+    label for each row of ``left``, then of ``right``."""
+    own = right is None
+    right = left if own else right
+    width = left.shape[1]
+    slack = room.astype(np.int32)
+    for x, y in zip(*(np.ascontiguousarray(_folded(side, max(8, width // 8)).T) for side in (left, right))):
+        slack -= np.abs(x[:, None] - y[None, :])
+    a, b = np.nonzero(np.triu(slack >= 0, 1) if own else slack >= 0)
+    order = np.argsort(-slack[a, b], kind="stable")  # the likeliest first
+    a, b = a[order], b[order]
+    shift = 0 if own else len(left)
+    label = np.arange(len(left) + (0 if own else len(right)))
+    step = max(1, SKETCH_CELLS // width)
+    for start in range(0, len(a), step):
+        i, j = a[start:start + step], b[start:start + step]
+        apart = label[i] != label[j + shift]
+        i, j = i[apart], j[apart]
+        near = np.abs(left[i] - right[j]).sum(1, dtype=np.int64) <= room[i, j]
+        label = _merge(label, i[near], j[near] + shift)
+    return label
+
+
 def _sketch_links(num: int, den: int):
-    """Link the pairs of a block that their sketches do not rule out."""
+    """Link the documents of a block that their sketches do not keep apart."""
     def run(block: pd.DataFrame) -> pd.DataFrame:
         width = min(map(len, block["sketch"]))
-        folded = np.array([np.frombuffer(s, np.uint8).reshape(-1, width).sum(0, dtype=np.int32) for s in block["sketch"]])
+        folded = np.concatenate([_folded(np.frombuffer(s, np.uint8)[None], width) for s in block["sketch"]])
         ids, part, sizes = (block[c].to_numpy(np.int64) for c in ("doc_id", "part", "n_shingles"))
-        a, b = part == block["part_a"].iloc[0], part == block["part_b"].iloc[0]
+        own = block["part_a"].iloc[0] == block["part_b"].iloc[0]
+        a, b = (np.flatnonzero(part == block[p].iloc[0]) for p in ("part_a", "part_b"))
         room = (sizes[a][:, None] + sizes[b][None, :]) * (den - num) // (den + num)
-        for left, right in zip(np.ascontiguousarray(folded[a].T), np.ascontiguousarray(folded[b].T)):
-            room -= np.abs(left[:, None] - right[None, :])
-        return _forest(room >= 0, ids[a], ids[b])
+        label = sketch_components(folded[a], None if own else folded[b], room)
+        nodes = ids[a] if own else np.concatenate([ids[a], ids[b]])
+        links = pd.DataFrame({"a": nodes, "b": nodes[label]})
+        return links[links["a"] != links["b"]]
 
     return run
 
@@ -279,7 +335,7 @@ def _block_links(num: int, den: int):
 def _candidate_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Shingle sets, as packed bytes, of the documents in ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_batches(batches):
             sets = [shingle_set(t, words) for t in _texts(batch)]
             same = [int(_fingerprint(s)[0].view(np.int64)) == m
                     for s, m in zip(sets, batch.column("mark").to_pylist())]
@@ -300,25 +356,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     of at least ``percent`` / 100."""
     num, den = percent, 100
     work = Workspace(docs.sparkSession, "similar-documents")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = work.save(shingle_sizes(docs, words), "sizes")
     classes = (sizes.where("n_shingles > 0").groupBy("mark", "mark2")
                .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
 
-    def compare(members: DataFrame, size: Column, run) -> DataFrame:
+    def compare(members: DataFrame, size: Column, data: str, run) -> DataFrame:
         # Linked sets are at most one step of den / num apart in size.
         level = F.floor(F.log(size) / math.log(den / num) + 1e-9)
         near = members.withColumn("level", F.explode(F.array(level, level + 1)))
-        return (pair_blocks(near.withColumn("cell", F.xxhash64("group", "level")).drop("group", "level"), "cell", "doc_id", BLOCK_ROWS)
-                .groupBy("cell", "part_a", "part_b").applyInPandas(run, "a long, b long"))
+        cells = near.withColumn("cell", F.xxhash64("group", "level")).drop("group", "level")
+        block = ["cell", "part_a", "part_b"]
+        # Few bytes can mean many comparisons, so the number of tasks is set here and not
+        # left to adaptive execution, which would merge small partitions.
+        return (pair_blocks(cells, "cell", "doc_id", BLOCK_ROWS, F.octet_length(data), BLOCK_BYTES)
+                .repartition(tasks, *block).groupBy(*block).applyInPandas(run, "a long, b long"))
 
     chained = connected_components(_chains(_segment_rows(docs, words, num, den)), work, "chains")
     wanted = work.save(classes.join(chained, F.col("mark") == F.col("node")).select(
         F.col("component").alias("group"), F.col("first_id").alias("doc_id"), "mark"), "wanted")
     sketches = sizes.join(wanted, ["doc_id", "mark"]).select("group", "doc_id", "n_shingles", "sketch")
-    groups = connected_components(compare(sketches, F.col("n_shingles"), _sketch_links(num, den)), work, "groups")
+    groups = connected_components(compare(sketches, F.col("n_shingles"), "sketch", _sketch_links(num, den)), work, "groups")
     grouped = wanted.join(groups, F.col("doc_id") == F.col("node")).select(F.col("component").alias("group"), "doc_id", "mark")
     sets = work.save(_candidate_sets(docs, grouped, words), "sets")
-    links = compare(sets, F.octet_length("shingles") / 8, _block_links(num, den))
+    links = compare(sets, F.octet_length("shingles") / 8, "shingles", _block_links(num, den))
     copies = (sizes.join(classes.where("copies > 1"), ["mark", "mark2"])
               .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     reached = connected_components(links.unionAll(copies), work, "links")

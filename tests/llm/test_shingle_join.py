@@ -5,9 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import shingle_set
-from marketlens.llm.shingle_join import overlap_links, similar_documents
+from marketlens.llm.pair_blocks import pair_blocks
+from marketlens.llm.shingle_join import overlap_links, similar_documents, sketch_components
 
 
 def _words(text):
@@ -86,5 +88,34 @@ def test_overlap_links_over_many_column_slices():
     assert (overlap_links(sets, sets, 96, 100) == np.array(want))[off_diagonal].all()
 
 
+@pytest.mark.parametrize("own", [True, False])
+def test_sketch_components_equal_all_pairs(own):
+    rnd = np.random.default_rng(3)
+    centres = rnd.integers(0, 9, (30, 128))
+    rows = (centres[rnd.integers(0, 30, 400)] + rnd.integers(0, 2, (400, 128))).astype(np.int16)
+    left, right = (rows, None) if own else (rows[:150], rows[150:])
+    other = left if own else right
+    room = rnd.integers(50, 75, (len(left), len(other)))
+    room = np.minimum(room, room.T) if own else room
+    label = list(range(400))
+    for i, row in enumerate(left):
+        for j in np.flatnonzero(np.abs(row - other).sum(1) <= room[i]):
+            old, new = sorted((label[i], label[j + (0 if own else 150)]))[::-1]
+            label = [new if x == old else x for x in label]
+    assert 10 < len(set(label)) < 390
+    assert sketch_components(left, right, room).tolist() == label
+
+
+def test_blocks_are_bounded_in_bytes(spark):
+    rows = spark.createDataFrame([(1, i, "x" * 100) for i in range(200)] + [(2, 900, "x")], "g long, m long, t string")
+    blocks = pair_blocks(rows, "g", "m", 1000, F.octet_length("t"), 1000).collect()
+    held, meet = {}, {}
+    for r in blocks:
+        held[r.part_a, r.part_b] = held.get((r.part_a, r.part_b), 0) + 100
+        meet.setdefault((r.part_a, r.part_b), []).append(r.m)
+    assert len(held) == 20 * 21 // 2 and max(held.values()) <= 5000
+    assert len({frozenset((a, b)) for ms in meet.values() for a in ms for b in ms}) == 200 * 201 // 2
+
+
 def test_long_text_without_spaces():
     assert len(shingle_set(b"x" * 3_000_000, 3)) == 1
