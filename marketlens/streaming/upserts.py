@@ -94,8 +94,6 @@ def stream_monthly_bars(stream: DataFrame, out: str, checkpoint: str, available_
         touched = spark.read.parquet(clean.live()[commit]).select(
             "ticker", utc_month("ts").alias("date"), "year").distinct()
         years = [r.year for r in touched.select("year").distinct().collect()]  # one row per year
-        if not years:
-            return
         current = clean.read(where=F.col("year").isin(years)).withColumn("date", utc_month("ts"))
         fresh = feat.monthly_price_bars(current.join(touched, ["ticker", "date"], "left_semi"))
         monthly.commit(commit, fresh.withColumn("version", F.lit(batch_id).cast("long")))

@@ -158,3 +158,25 @@ def test_compaction_keeps_the_table_and_reduces_segments(spark, sf001, scratch):
     assert len(table.live()) == 1
     assert _same(table.read(), bars.clean_bars(raw), ["ticker", "ts"])
     assert refresh.merge_bar_batches(raw, table, os.path.join(scratch, "q")) == []
+
+
+@pytest.mark.parametrize("price", [None, -1.0])
+def test_monthly_stream_without_valid_bars_is_empty(spark, scratch, price):
+    rows = [] if price is None else [_bar("2020-01-02", price, "2020-01-03")]
+    spark.createDataFrame(rows, BARS_SCHEMA).write.parquet(os.path.join(scratch, "in", "bars.parquet"))
+    assert upserts.monthly_bars_stream(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect() == []
+
+
+def test_a_stop_before_the_commit_quarantines_no_row_twice(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame([_bar("2020-01-02", price, "2020-01-03") for price in (-1.0, 5.0)], BARS_SCHEMA)
+    table, folder = refresh.bar_table(spark, os.path.join(scratch, "clean")), os.path.join(scratch, "q")
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(table, "commit", stopped)
+        refresh.merge_bar_batches(raw, table, folder)
+    refresh.merge_bar_batches(raw, table, folder)
+    assert table.read().count() == 1
+    assert SegmentTable(spark, folder, lambda rows: rows).read().count() == 1
