@@ -18,6 +18,7 @@ from marketlens.sources.master import assets_normalised
 from marketlens.sources.signals import SIGNALS_LATEST_CTE
 
 LAST_MONTH = dt.date(2024, 11, 1)
+SLICES = 1000
 
 
 def growth(keys: list[str]) -> Column:
@@ -44,15 +45,21 @@ def cash_by_month(rates: DataFrame) -> DataFrame:
         (F.max_by("rate_pct", "row_no") / 1200).alias("cash"))
 
 
+def held_decisions(decisions: DataFrame, monthly: DataFrame, assets: DataFrame, rates: DataFrame, *about: str) -> DataFrame:
+    """Each month's decision with what the asset (``asset_ret``) and ``cash`` earned in the
+    next month, and the columns ``about`` of the asset. Assets count when they have a
+    decision, both prices and a cash rate."""
+    listed = assets_normalised(assets).select("ticker", "cash_series", *about).distinct()
+    return (decisions.select("model", "ticker", "month", "prediction")
+            .join(next_month_returns(monthly), ["ticker", "month"])
+            .join(listed, "ticker").join(cash_by_month(rates), ["cash_series", "month"]))
+
+
 def signal_portfolios(decisions: DataFrame, monthly: DataFrame, assets: DataFrame, rates: DataFrame) -> DataFrame:
     """Equally weighted portfolio of a universe that follows one model: a month's
-    decision puts the asset into the market or into cash for the next month. Assets
-    count when they have a decision, both prices and a cash rate."""
-    listed = assets_normalised(assets).select("ticker", "universe", "cash_series").distinct()
+    decision puts the asset into the market or into cash for the next month."""
     invested = F.col("prediction") == 1
-    held = (decisions.select("model", "ticker", "month", "prediction")
-            .join(next_month_returns(monthly), ["ticker", "month"])
-            .join(listed, "ticker").join(cash_by_month(rates), ["cash_series", "month"]))
+    held = held_decisions(decisions, monthly, assets, rates, "universe")
     return held.groupBy("model", "universe", "date").agg(
         F.count("*").alias("n_assets"), F.count_if(invested).alias("n_invested"),
         F.avg(F.when(invested, F.col("asset_ret")).otherwise(F.col("cash"))).alias("ret"),
@@ -60,6 +67,52 @@ def signal_portfolios(decisions: DataFrame, monthly: DataFrame, assets: DataFram
     ).withColumn("value", growth(["model", "universe"]))
 
 
+def chance_of_hits(n: str, marked: str, drawn: str, hits: str) -> Column:
+    """Probability of at least ``hits`` marked items among ``drawn`` of ``n`` items, drawn
+    at random without replacement. The terms follow from each other by their ratio, so
+    the tail is divided by the sum of all and no factorial is needed."""
+    n, marked, drawn, hits = map(F.col, (n, marked, drawn, hits))
+    least = F.greatest(F.lit(0), marked + drawn - n)
+
+    def add(state: Column, k: Column) -> Column:
+        ratio = (marked - k) * (drawn - k) / ((k + 1) * (n - marked - drawn + k + 1))
+        return F.struct((state["term"] * ratio).alias("term"),
+                        (state["tail"] + F.when(k >= hits, state["term"]).otherwise(0.0)).alias("tail"),
+                        (state["all"] + state["term"]).alias("all"))
+
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("tail"), F.lit(0.0).alias("all"))
+    return F.aggregate(F.sequence(least, F.least(marked, drawn)), start, add, lambda s: s["tail"] / s["all"])
+
+
+def timing_skill(held: DataFrame) -> DataFrame:
+    """Per model and asset: in how many months the asset beat cash, how many of those the
+    model was invested in, and how likely chance alone does as well."""
+    up, invested = F.col("asset_ret") > F.col("cash"), F.col("prediction") == 1
+    counts = held.groupBy("model", "ticker").agg(
+        F.count("*").alias("n"), F.count_if(up).alias("n_up"), F.count_if(invested).alias("n_invested"),
+        F.count_if(up & invested).alias("hits"))
+    return counts.withColumn("p_value", chance_of_hits("n", "n_up", "n_invested", "hits"))
+
+
+def with_false_discovery_rate(tests: DataFrame) -> DataFrame:
+    """Add ``q_value``, the Benjamini-Hochberg adjusted ``p_value`` over all rows. Ranks
+    and minima are taken within slices of the p-values and carried over from slice to
+    slice, so that no task sorts all tests."""
+    same = tests.groupBy("p_value").agg(F.count("*").alias("rows")).withColumn("slice", F.floor(F.col("p_value") * SLICES))
+    in_order = Window.orderBy("slice")  # over one row per slice
+    slices = same.groupBy("slice").agg(F.sum("rows").alias("own")).select(
+        "slice", (F.sum("own").over(in_order) - F.col("own")).alias("below"), F.sum("own").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("slice").orderBy("p_value")
+    ranked = same.join(F.broadcast(slices), "slice").withColumn("rank", F.col("below") + F.sum("rows").over(within))
+    scaled = ranked.withColumn("scaled", F.col("p_value") * (F.col("total") / F.col("rank")))
+    above = scaled.groupBy("slice").agg(F.min("scaled").alias("least")).select(
+        "slice", F.min("least").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("above"))
+    least = F.min("scaled").over(within.rowsBetween(0, Window.unboundedFollowing))
+    adjusted = scaled.withColumn("least", least).join(F.broadcast(above), "slice").select(
+        "p_value", F.least("least", "above").alias("q_value"))
+    return tests.join(adjusted, "p_value").select(*tests.columns, "q_value")
+
+
 def filled_prices(monthly: DataFrame, last: dt.date = LAST_MONTH) -> DataFrame:
     """One price per ticker and month from its first month to ``last``; a month
     without bars repeats the latest earlier price."""
@@ -101,20 +154,22 @@ def held_portfolios(weights: DataFrame, monthly: DataFrame, calendar: DataFrame,
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
-SIGNAL_PORTFOLIOS_SQL = "WITH " + ",".join(
+HELD_DECISIONS_CTE = "WITH " + ",".join(
     [CLEAN_BARS_CTE, PARSED_RATES_CTE, MONTHLY_BARS_CTE, SIGNALS_LATEST_CTE]) + """,
 cash AS (
   SELECT sheet, date_trunc('month', date) AS month, arg_max(rate_pct, row_no) / 1200 AS cash
   FROM rates WHERE rate_pct IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
 ),
 held AS (
-  SELECT s.model, a.universe, h.date, s.prediction, h.price / m.price - 1 AS asset_ret, c.cash
+  SELECT s.model, s.ticker, a.universe, h.date, s.prediction, h.price / m.price - 1 AS asset_ret, c.cash
   FROM signals_latest s
   JOIN (SELECT DISTINCT upper(trim(ticker)) AS ticker, universe, cash_series FROM assets) a ON a.ticker = s.ticker
   JOIN monthly_bars m ON m.ticker = s.ticker AND m.date = s.month
   JOIN monthly_bars h ON h.ticker = s.ticker AND h.date = s.month + INTERVAL 1 MONTH
   JOIN cash c ON c.sheet = a.cash_series AND c.month = s.month
-),
+)"""
+
+SIGNAL_PORTFOLIOS_SQL = HELD_DECISIONS_CTE + """,
 portfolios AS (
   SELECT model, universe, date, count(*) AS n_assets, count_if(prediction = 1) AS n_invested,
          avg(CASE WHEN prediction = 1 THEN asset_ret ELSE cash END) AS ret, avg(asset_ret) AS market_ret,
@@ -123,6 +178,25 @@ portfolios AS (
 )
 SELECT *, product(1 + ret) OVER (PARTITION BY model, universe ORDER BY date) AS value FROM portfolios"""
 
+TIMING_SKILL_SQL = HELD_DECISIONS_CTE + """,
+counts AS (
+  SELECT model, ticker, count(*) AS n, count(*) FILTER (asset_ret > cash) AS n_up,
+         count(*) FILTER (prediction = 1) AS n_invested, count(*) FILTER (asset_ret > cash AND prediction = 1) AS hits
+  FROM held GROUP BY 1, 2
+),
+terms AS (SELECT *, unnest(range(hits, least(n_up, n_invested) + 1)) AS k FROM counts),
+tests AS (
+  SELECT model, ticker, n, n_up, n_invested, hits, least(1, sum(exp(
+    lgamma(n_up + 1) - lgamma(k + 1) - lgamma(n_up - k + 1)
+    + lgamma(n - n_up + 1) - lgamma(n_invested - k + 1) - lgamma(n - n_up - n_invested + k + 1)
+    - lgamma(n + 1) + lgamma(n_invested + 1) + lgamma(n - n_invested + 1)))) AS p_value
+  FROM terms GROUP BY ALL
+),
+ranked AS (SELECT *, p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS scaled FROM tests)
+SELECT model, ticker, n, n_up, n_invested, hits, p_value,
+       min(scaled) OVER (ORDER BY p_value RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS q_value
+FROM ranked"""
+
 # The equally weighted portfolios only: the others depend on solved weights.
 EQUAL_WEIGHT_SQL = BASKET_MOMENTS_SQL.rsplit("\n", 1)[0] + """,
 spans AS (

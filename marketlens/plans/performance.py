@@ -23,6 +23,18 @@ def signal_portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
         signals_latest(t.signals), monthly_bars_frame(spark, root), t.assets, rates_frame(spark, root))
 
 
+def timing_skill_test(spark: SparkSession, root: str) -> DataFrame:
+    """Test whether each model times each asset better than chance would, with
+    q-values that allow for the many pairs tested. The tests are written first, since
+    their correction reads them several times."""
+    t, out = Tables(spark, root), run_folder(spark, "timing-skill")
+    held = performance.held_decisions(
+        signals_latest(t.signals), monthly_bars_frame(spark, root), t.assets, rates_frame(spark, root))
+    path = os.path.join(out, "tests")
+    performance.timing_skill(held).write.parquet(path)
+    return performance.with_false_discovery_rate(spark.read.parquet(path))
+
+
 def allocation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Hold every basket's chosen portfolios between rebalance dates. The weights
     bought are written beside the other tables of the allocation."""

@@ -1,6 +1,7 @@
 """Realised returns worked out by hand on prices that the tests make up."""
 
 import datetime as dt
+from math import comb
 
 import pytest
 
@@ -53,3 +54,22 @@ def test_purchases_are_scaled_to_one(spark):
     got = {(r.kind, r.ticker): r.weight for r in perf.purchase_weights(history, moments).collect()}
     assert got == pytest.approx({("max_sharpe", "A"): 0.625, ("max_sharpe", "B"): 0.375,
                                  ("equal_weight", "A"): 0.5, ("equal_weight", "B"): 0.5})
+
+
+def test_chance_of_hits_equals_counting(spark):
+    cases = [(n, up, drawn, hits) for n in (1, 5, 12) for up in range(n + 1) for drawn in range(n + 1)
+             for hits in range(max(0, up + drawn - n), min(up, drawn) + 1)] + [(340, 200, 150, 110)]
+    rows = spark.createDataFrame(cases, "n long, up long, drawn long, hits long")
+    for r in rows.withColumn("p", perf.chance_of_hits("n", "up", "drawn", "hits")).collect():
+        ways = sum(comb(r.up, k) * comb(r.n - r.up, r.drawn - k) for k in range(r.hits, min(r.up, r.drawn) + 1))
+        assert r.p == pytest.approx(ways / comb(r.n, r.drawn), rel=1e-10)
+
+
+def test_false_discovery_rate_equals_its_definition(spark):
+    ps = [0.0001, 0.0004, 0.0004, 0.02, 0.0201, 0.5, 0.5, 0.73, 1.0, 1.0]
+    tests = spark.createDataFrame(list(enumerate(ps)), "test int, p_value double")
+    rank = {p: sum(x <= p for x in ps) for p in ps}
+    for r in perf.with_false_discovery_rate(tests).collect():
+        assert r.q_value == pytest.approx(min(len(ps) * p / rank[p] for p in ps if p >= r.p_value))
+        assert r.q_value >= r.p_value
+    assert perf.with_false_discovery_rate(tests.limit(0)).collect() == []

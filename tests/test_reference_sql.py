@@ -58,6 +58,7 @@ CASES = [
     (screening.asset_screen, sc.ASSET_SCREEN_SQL, ["asset"]),
     (screening.universe_screen, sc.UNIVERSE_SCREEN_SQL, ["universe", "ticker"]),
     (performance.signal_portfolio_backtest, perf.SIGNAL_PORTFOLIOS_SQL, ["model", "universe", "date"]),
+    (performance.timing_skill_test, perf.TIMING_SKILL_SQL, ["model", "ticker"]),
     (models.knn_classify, knn.KNN_CLASSIFY_SQL, ["ticker", "date"]),
 ]
 
