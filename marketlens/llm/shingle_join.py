@@ -285,7 +285,7 @@ def sketch_components(left: np.ndarray, right: np.ndarray | None, room: np.ndarr
     right = left if own else right
     width = left.shape[1]
     slack = room.astype(np.int32)
-    for x, y in zip(*(np.ascontiguousarray(_folded(side, max(8, width // 8)).T) for side in (left, right))):
+    for x, y in zip(*(np.ascontiguousarray(_folded(side, max(8, width // 4)).T) for side in (left, right))):
         slack -= np.abs(x[:, None] - y[None, :])
     a, b = np.nonzero(np.triu(slack >= 0, 1) if own else slack >= 0)
     order = np.argsort(-slack[a, b], kind="stable")  # the likeliest first
