@@ -5,16 +5,16 @@ shingle matrix with its transpose. The product is taken in blocks, and only in
 blocks that can hold a linked pair:
 
 1. Equal shingle sets form one class, of which one document goes on.
-2. Two linked sets differ in at most ``d`` shingles, a bound that follows from
-   their sizes. When the shingles are dealt into more than ``d`` segments by
-   hash, some segment is the same in both sets. Documents that share a segment
-   are chained together, and each chain is a candidate group. Unlike single
-   shingles, a whole segment is hardly ever shared through a common phrase or
-   passage, so unrelated documents stay apart.
+2. When the shingles of linked sets are put in one order, the sets share one of the
+   first few: with ``n`` shingles, one more than may be missing from the other set.
+   The order is from rare to frequent, so common phrases and passages hardly ever
+   come first. Sets with enough shingles of their own have no partner at all and are
+   left out before any shingle is moved; the others are chained together by the rare
+   shingles they share, and each chain is a candidate group.
 3. Each set also has a sketch, the number of its shingles in each of about a quarter
    as many buckets. Sketches differ by no more than their sets do, so pairs whose
-   sketches differ by more than ``d`` are ruled out, most of them by coarser sketches
-   already. That splits the candidate groups into small ones before any whole set is
+   sketches differ by more than linked sets of their sizes can are ruled out, most of
+   them by coarser sketches already. That splits the candidate groups into small ones before any whole set is
    moved. Pairs that other pairs have connected need no comparison here.
 4. Within each group the incidence rows are multiplied block by block. Overlap
    counts accumulate over column slices, and pairs that can no longer reach the
@@ -37,7 +37,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -51,46 +52,9 @@ BLOCK_BYTES = 8 << 20
 BATCH_TEXTS = 64
 SKETCH_CELLS = 1 << 21
 COLUMN_SLICE = 4096
-ROUNDS = 4
-MAX_SIZE = 1 << 31
-
-
-def _size_bands(num: int, den: int) -> list[tuple[int, int, int, int]]:
-    """Bands ``(low, high, most_differences, segments)`` of set sizes, so wide
-    that two linked sets lie in one band or in neighbouring ones."""
-    bands, low = [], 1
-    while low < MAX_SIZE:
-        high = max(low + 1, math.ceil(low * max(1.5, den / num)) + 1)
-        differ = 2 * (high - 1) * (den - num) // (den + num)
-        segments = differ + 1
-        # Room for the segments that stay empty in the smallest sets dealt here, found
-        # by repetition since more segments leave more of them empty.
-        for _ in range(20 if differ else 0):
-            empty = segments * math.exp(-low * num / den / segments)
-            segments = differ + 1 + int(empty + 2 * math.sqrt(empty))
-        bands.append((low, high, differ, segments))
-        low = high
-    return bands
-
-
-def _segment_keys(shingles: np.ndarray, band: int, differ: int, segments: int) -> list[np.ndarray]:
-    """Hashes of the segments of one set. Two sets that differ in at most
-    ``differ`` shingles share a key: if every segment they share is empty, both
-    have so many empty ones that both deal their shingles again."""
-    keys = []
-    for again in range(ROUNDS):
-        seed = U(1 + band * ROUNDS + again)
-        dealt = mix(shingles ^ mix(np.array([seed])))
-        place = (dealt % U(segments)).astype(np.int64)
-        sums = np.zeros(segments, U)
-        np.add.at(sums, place, dealt)
-        filled = np.bincount(place, minlength=segments) > 0
-        labels = mix(sums + (np.arange(segments, dtype=U) + U(1)) * U(0xD6E8FEB86659FD93) + seed)
-        enough = segments - filled.sum() < segments - differ
-        keys.append(labels[filled] if enough or again < ROUNDS - 1 else labels)
-        if enough:
-            break
-    return keys
+SLOT_BITS = 10  # shingles are counted in as many groups as these bits can tell apart
+FILTER_BITS = 29  # at most 64 MB that tell repeated shingles from others
+DEALT_SHINGLES = 1 << 20
 
 
 def _fingerprint(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
@@ -131,42 +95,91 @@ def shingle_sizes(docs: DataFrame, words: int) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, mark long, mark2 long, sketch binary")
 
 
-def _segment_rows(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """Rows ``(segment, mark)`` for every segment key of every distinct set."""
-    bands = _size_bands(num, den)
-    lows = np.array([b[0] for b in bands])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()  # copies within a task are dealt once
-        for batch in _small_batches(batches):
-            keys, marks = [], []
-            for text in _texts(batch):
-                shingles = shingle_set(text, words)
-                mark = int(_fingerprint(shingles)[0])
-                if not len(shingles) or mark in done:
-                    continue
+def _distinct_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Fingerprint and shingles of each set that is not empty. Copies within a task
+    come once, those of other tasks again."""
+    done: set[int] = set()
+    for batch in _small_batches(batches):
+        for text in _texts(batch):
+            shingles = shingle_set(text, words)
+            mark = int(_fingerprint(shingles)[0].view(np.int64))
+            if len(shingles) and mark not in done:
                 if len(done) >= 1_000_000:
                     done.clear()
                 done.add(mark)
-                own = int(np.searchsorted(lows, len(shingles), "right")) - 1
-                above = own + 1
-                reach = [own] + [above] * (len(shingles) * den >= num * bands[above][0])
-                for band in reach:
-                    _, _, differ, segments = bands[band]
-                    if differ:
-                        own_keys = _segment_keys(shingles, band, differ, segments)
-                        keys += own_keys
-                        marks.append(np.full(sum(map(len, own_keys)), mark, U))
-            if keys:
+                yield mark, shingles
+
+
+def _dealt(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Shingles by their leading bits, each as the 32 bits that follow, twice at most."""
+    values = np.sort(np.concatenate(sets))
+    values = values[np.append([True, True], values[2:] != values[:-2])[:len(values)]]
+    ends = np.searchsorted(values, np.arange(1, 1 << SLOT_BITS, dtype=U) << U(64 - SLOT_BITS))
+    parts = np.split((values >> U(32 - SLOT_BITS)).astype(np.uint32), ends)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["slot", "part"])
+
+
+def repeated_shingles(docs: DataFrame, words: int, total: int, work: Workspace) -> np.ndarray:
+    """A table of bits, packed in bytes, with the bit of every shingle set that two texts
+    share. Its place is given by the shingle's leading bits, so some shingles of a single
+    text find their bit set as well. ``total`` is the number of shingles in all texts."""
+    places = min(FILTER_BITS, max(SLOT_BITS + 6, int(total).bit_length() - 1)) - SLOT_BITS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for _, shingles in _distinct_sets(batches, words):
+            held.append(shingles)
+            count += len(shingles)
+            if count >= DEALT_SHINGLES:
+                yield _dealt(held)
+                held, count = [], 0
+        if held:
+            yield _dealt(held)
+
+    def mark(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        values = np.sort(np.concatenate([np.frombuffer(p, np.uint32) for p in parts["part"]]))
+        bits = np.zeros(1 << places, np.uint8)
+        bits[values[1:][values[1:] == values[:-1]] >> np.uint32(32 - places)] = 1
+        return pd.DataFrame({"slot": [key[0]], "bits": [np.packbits(bits).tobytes()]})
+
+    dealt = docs.select("text").mapInArrow(deal, "slot int, part binary")
+    table = np.zeros((1 << SLOT_BITS, 1 << places - 3), np.uint8)
+    for row in work.save(dealt.groupBy("slot").applyInPandas(mark, "slot int, bits binary"), "repeated").toLocalIterator():
+        table[row.slot] = np.frombuffer(row.bits, np.uint8)
+    work.drop("repeated")
+    return table.ravel()
+
+
+def _has_bit(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    at = (shingles >> U(64 - (8 * len(table)).bit_length() + 1)).astype(np.int64)
+    return (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _rare_shared_shingles(docs: DataFrame, words: int, num: int, den: int, repeated: Broadcast) -> DataFrame:
+    """Rows ``(shingle, mark)`` such that any two linked sets have a shingle in common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for mark, shingles in _distinct_sets(batches, words):
+            shared = shingles[_has_bit(repeated.value, shingles)]
+            # A linked set lacks fewer than ``first`` of these shingles. Those of this set
+            # alone come first in the order and take up places without a partner.
+            first = len(shingles) + 1 - -(-num * len(shingles) // den)
+            places = first - (len(shingles) - len(shared))
+            if places > 0:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x).view(np.int64)) for x in (keys, marks)], ["segment", "mark"])
+                    [pa.array(shared.view(np.int64)), pa.array(np.full(len(shared), mark)),
+                     pa.array(np.full(len(shared), places))], ["shingle", "mark", "places"])
 
-    return docs.select("text").mapInArrow(run, "segment long, mark long")
+    rows = (docs.select("text").mapInArrow(run, "shingle long, mark long, places long")
+            .repartition("shingle").dropDuplicates(["shingle", "mark"]))
+    counted = rows.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    order = Window.partitionBy("mark").orderBy("sets", "shingle")
+    return counted.withColumn("place", F.row_number().over(order)).where("place <= places and sets > 1").select("shingle", "mark")
 
 
 def _chains(rows: DataFrame) -> DataFrame:
-    """Link each set to the next one that has the same segment. Rows stream in
-    order of the segment, so a segment shared by very many sets needs no memory."""
+    """Link each set to the next one that has the same shingle. Rows stream in
+    order of the shingle, so one shared by very many sets needs no memory."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.empty((2, 0), np.int64)
         for batch in batches:
@@ -178,7 +191,7 @@ def _chains(rows: DataFrame) -> DataFrame:
             last = rows[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(x.copy()) for x in found], ["a", "b"])
 
-    return (rows.repartition("segment").sortWithinPartitions("segment", "mark")
+    return (rows.repartition("shingle").sortWithinPartitions("shingle", "mark")
             .mapInArrow(run, "a long, b long").distinct())
 
 
@@ -372,7 +385,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         return (pair_blocks(cells, "cell", "doc_id", BLOCK_ROWS, F.octet_length(data), BLOCK_BYTES)
                 .repartition(tasks, *block).groupBy(*block).applyInPandas(run, "a long, b long"))
 
-    chained = connected_components(_chains(_segment_rows(docs, words, num, den)), work, "chains")
+    total = sizes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_shingles(docs, words, total, work))
+    chained = connected_components(_chains(_rare_shared_shingles(docs, words, num, den, repeated)), work, "chains")
+    repeated.unpersist()
     wanted = work.save(classes.join(chained, F.col("mark") == F.col("node")).select(
         F.col("component").alias("group"), F.col("first_id").alias("doc_id"), "mark"), "wanted")
     sketches = sizes.join(wanted, ["doc_id", "mark"]).select("group", "doc_id", "n_shingles", "sketch")

@@ -73,6 +73,24 @@ def test_components_equal_all_pairs(spark, words, percent):
     assert sorted((r.doc_id, r.n_shingles) for r in got) == sizes
 
 
+def test_common_passages_do_not_group_documents(spark, monkeypatch):
+    """Made-up texts of their own words and common passages, ten of them with a near copy."""
+    rnd = random.Random(5)
+    passages = [" ".join(f"p{p}w{i}" for i in range(12)) for p in range(6)]
+    texts = [" ".join(f"d{d}w{i}" + (" " + rnd.choice(passages) if i % 20 == 0 else "") for i in range(120)) for d in range(300)]
+    rows = list(enumerate(texts + [t + " more" for t in texts[:10]]))
+    compared = []
+
+    def spy(members, group, member, *args):
+        compared.append(members.select(member).distinct().count())
+        return pair_blocks(members, group, member, *args)
+
+    monkeypatch.setattr("marketlens.llm.shingle_join.pair_blocks", spy)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i, _ in rows}
+    assert compared == [20, 20]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(docs).collect() == []
