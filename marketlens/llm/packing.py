@@ -189,7 +189,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         for batch in batches:
             for row in batch["best"]:
                 out = pd.DataFrame({f: row[f] for f in [*_FIELDS, "bin"]}).sort_values("bin", kind="stable")
-                out["sequence_id"] = (int(row["shard"]) << 24) + out["bin"]
+                out["sequence_id"] = (int(row["shard"]) << 24) + out["bin"].astype("int64")
                 out["offset"] = out.groupby("bin")["length"].cumsum() - out["length"]
                 yield out.drop(columns="bin")
 

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm.packing import pack, pack_documents
 from marketlens.llm.tokens import token_ids
@@ -83,3 +84,13 @@ def test_short_documents_fill_their_sequences(spark):
     packed = pack(pieces)
     used, tokens, rows = packed.selectExpr("count(distinct sequence_id)", "sum(length)", "count(*)").first()
     assert rows == 60_000 and used <= -(-tokens // 2048) + 1
+
+
+def test_many_shards(spark, monkeypatch):
+    """Made-up pieces in so many shards that their sequence ids pass 32 bits."""
+    monkeypatch.setattr("marketlens.llm.packing.SHARD_ROWS", 8)
+    monkeypatch.setattr("marketlens.llm.packing.SHARD_SEQUENCES", 1)
+    pieces = spark.range(3000).selectExpr("id as doc_id", "0 as piece", "0L as start", "3 + id % 4 as length", "id as ids_crc32")
+    used = pack(pieces, 16).groupBy("sequence_id").agg(F.sum("length").alias("full"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in used) == 3000 and max(r.full for r in used) <= 16
+    assert max(r.sequence_id for r in used) >= 1 << 32
