@@ -1,5 +1,8 @@
 """Language and quality models by held-out accuracy, and their odd cases."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +39,21 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows)
 
 
+def test_quality_is_learned_from_all_labels(spark, scratch):
+    """Made-up texts with noisy labels: the cut leaves exactly as many of the learned
+    documents below it as have a bad label."""
+    rng = np.random.default_rng(2)
+    digits = rng.integers(0, 12, 14_000)
+    rows = [(i, " ".join(["".join(rng.choice(list("abcdeXYZ"), rng.integers(2, 9))) for _ in range(rng.integers(8, 20))]) + "7" * int(d),
+             int(d + rng.normal() * 3 < 8)) for i, d in enumerate(digits)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    table.drop("quality").write.parquet(os.path.join(scratch, "documents.parquet"))
+    table.drop("text").write.parquet(os.path.join(scratch, "labels.parquet"))
+    learned = quality_report(spark, scratch).where("not held_out").join(table, "doc_id").select("predicted", "quality").toPandas()
+    assert len(learned) > 10_000 and (learned["quality"] == 0).sum() > 1000
+    assert abs((learned["predicted"] == 0).sum() - (learned["quality"] == 0).sum()) <= 1
+
+
 @pytest.mark.parametrize("labelled", [[], [("fine text", 1)]])
 def test_quality_without_both_labels(spark, labelled):
     model = learn_quality(spark.createDataFrame(labelled, "text string, quality int"))
