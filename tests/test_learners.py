@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from marketlens.learners import margins, network, trees
+from marketlens.operators import knn
 
 
 def rows(n=300, seed=0, noise=0.01):
@@ -115,3 +116,19 @@ def test_plain_descent_lowers_the_loss():
     loss = [-np.log(np.where(y == 1, p, 1 - p)).mean() for n in (0, 50, 500)
             for p in [network.network_probability(network.fit_network(x, y, (50,), "tanh", "sgd", 1e-4, n, 42), x, "tanh")]]
     assert loss[0] > loss[1] > loss[2]
+
+
+def test_neighbours_are_exact_and_few_rows_are_compared(monkeypatch):
+    rng = np.random.default_rng(4)
+    train, test = rng.normal(size=(3000, 3)).round(1), np.vstack([rng.normal(size=(2000, 3)).round(1), [[1e6, 0, 0]]])
+    labels, plain, compared = rng.integers(0, 2, 3000), knn.distances, []
+
+    def counted(a, b, metric):
+        compared.append(len(a) * len(b))
+        return plain(a, b, metric)
+
+    monkeypatch.setattr(knn, "distances", counted)
+    for metric in ("euclidean", "manhattan"):
+        want = labels[knn.neighbours(plain(train, test, metric), 7)].mean(axis=1)
+        assert np.allclose(knn.class_share(train, labels, test, metric, 7, "uniform"), want)
+    assert sum(compared) < len(train) * len(test)  # half of all pairs for both metrics
