@@ -73,6 +73,14 @@ def test_margin_is_the_widest(c):
     assert all(loss(w + rng.normal(size=4) * size) >= best * (1 - 1e-7) for size in (1e-5, 1e-3, 0.1) for _ in range(200))
 
 
+def test_margin_of_large_features():
+    """Larger features need smaller weights, so the least loss can only fall."""
+    x, y = rows()
+    fits = [(x * size, margins.fit_margin(x * size, y, 1)) for size in (1e2, 1e3, 1e4)]
+    loss = [w[:-1] @ w[:-1] / 2 + np.maximum(0, 1 - (2 * y - 1) * (z @ w[:-1] + w[-1])).sum() for z, w in fits]
+    assert loss[0] > loss[1] > loss[2]
+
+
 def test_margin_of_two_points_and_of_one_class():
     assert np.allclose(margins.fit_margin(np.array([[0.0], [2.0]]), np.array([0, 1]), 100), [1, -1], atol=1e-5)
     assert margins.fit_margin(np.ones((3, 1)), np.ones(3, int), 1)[-1] > 0
